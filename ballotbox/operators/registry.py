@@ -225,3 +225,28 @@ def lookup_voter(roll: DataFrame, name: str | None) -> DataFrame:
     if name is None:
         return roll.where(F.lit(False))
     return roll.where(F.col("voter_name") == F.lit(name)).orderBy("voter_id").limit(1)
+
+
+def duplicate_registration_groups(roll: DataFrame) -> DataFrame:
+    """Roll entries that look like one person registered under several voter ids.
+
+    Entries match when their normalized names (NFC, lower case, white space
+    collapsed) are equal and non-empty and their birth dates and postcodes
+    are equal and non-null.  Each entry of a group of two or more ids gets
+    one row with the group's size and its lowest voter id, so the output
+    grows with the entries, never with the pairs among them.
+    """
+    from ballotbox.functions.unicode import normalized_name
+
+    keyed = roll.select(
+        "voter_id", normalized_name(F.col("voter_name")).alias("name"), "date_of_birth", "address_postcode"
+    ).where(
+        (F.col("name") != "") & F.col("date_of_birth").isNotNull() & F.col("address_postcode").isNotNull()
+    )
+    key = ["name", "date_of_birth", "address_postcode"]
+    groups = keyed.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("group_size"), F.min("voter_id").alias("first_voter_id")
+    ).where(F.col("group_size") > 1)
+    return keyed.join(groups, key, "inner").select(
+        "voter_id", "name", "date_of_birth", "address_postcode", "group_size", "first_voter_id"
+    )

@@ -75,3 +75,8 @@ def lookup_voter(spark: SparkSession, data_dir: str, name: str | None = None) ->
         )
         name = first_change[0][0] if first_change else None
     return registry.lookup_voter(roll, name)
+
+
+def duplicate_registration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll entries sharing a normalized name, birth date and postcode with another voter id."""
+    return registry.duplicate_registration_groups(inputs.roll(spark, data_dir))
