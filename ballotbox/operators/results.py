@@ -74,17 +74,21 @@ def leader_by_hour(counted: DataFrame) -> DataFrame:
 def latest_totals(changelog: DataFrame) -> DataFrame:
     """One current row per candidate id from a changelog with repeats and reordering.
 
-    Totals only grow while every counted vote weighs 1, so the highest
-    total is the latest; when the changelog carries ``batch_id`` the later
-    batch wins first, which also holds when a re-ordered message retracts a
-    vote.
+    While every counted vote weighs 1 totals only grow, so the highest total
+    is the current one.  When the changelog carries ``batch_id`` the row of
+    the latest batch wins first: a message arriving late with an earlier
+    voting time can move a voter's vote to another candidate, and a total
+    sent as null marks a candidate left without counted votes.
     """
-    rows = changelog.where(F.col("candidate_id").isNotNull() & F.col("total_votes").isNotNull())
-    order = [F.col("batch_id")] if "batch_id" in changelog.columns else []
-    best = rows.groupBy("candidate_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in CANDIDATE_TOTAL.fieldNames()]), F.struct(*order, F.col("total_votes"))).alias("r")
-    )
-    return best.select(*[F.col("r")[c].alias(c) for c in CANDIDATE_TOTAL.fieldNames()])
+    rows = changelog.where(F.col("candidate_id").isNotNull())
+    fields = CANDIDATE_TOTAL.fieldNames()
+    if "batch_id" not in changelog.columns:
+        rows = rows.where(F.col("total_votes").isNotNull())
+        order = F.struct(F.col("total_votes"))
+    else:
+        order = F.struct(F.col("batch_id"), F.col("total_votes").isNotNull(), F.col("total_votes"))
+    best = rows.groupBy("candidate_id").agg(F.max_by(F.struct(*[F.col(c) for c in fields]), order).alias("r"))
+    return best.select(*[F.col("r")[c].alias(c) for c in fields]).where(F.col("total_votes").isNotNull())
 
 
 def results_board(roll: DataFrame, roster: DataFrame, totals: DataFrame) -> DataFrame:

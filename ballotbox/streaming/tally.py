@@ -4,8 +4,9 @@ Queries started from one stream definition, each with its own checkpoint:
 
 * ``tally`` - candidate totals (id, name, party, photo).  Every micro-batch
   writes a totals snapshot, the changed totals to the changelog topic (the
-  update-mode changelog: only groups that changed) and the voters whose
-  counted message changed.
+  update-mode changelog: only groups that changed; a group left without
+  counted votes is sent with a null total) and the voters whose counted
+  message changed.
 * ``turnout`` - counted votes per voter state, with its own snapshot and
   changelog.
 * ``hourly`` - counted votes per candidate and UTC hour of voting time.
@@ -111,7 +112,7 @@ def _candidate_batch(paths: TallyPaths):
             totals.write_fold(folded, group_names, paths.candidate_totals, batch_id)
             changed = folded.where("changed").select(
                 *group_names,
-                F.when(F.col("counted") > 0, totals.total_of()).otherwise(F.lit(0)).cast("long").alias("total_votes"),
+                F.when(F.col("counted") > 0, totals.total_of()).cast("long").alias("total_votes"),
             )
             store.write_batch(changelog_messages(changed), paths.candidate_changelog, batch_id)
             folded.unpersist()
