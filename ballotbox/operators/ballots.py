@@ -9,6 +9,10 @@ Ballots are pre-aggregated per ``(voter_id, candidate_id)`` before they meet
 the roll, so a kiosk resubmitting one ballot millions of times shrinks to a
 single row per partition before any shuffle or join; validity depends only
 on the two ids, so nothing is lost.
+
+The roster is small and joined everywhere; callers size it once with
+:func:`ballotbox.functions.sizing.broadcast_if_small` and the broadcast hint
+carries through every projection of it here.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.functions.time import whole_second
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
 
@@ -42,7 +45,7 @@ def stamp_ballots(casts: DataFrame) -> DataFrame:
 
 
 def _roster_ids(roster: DataFrame) -> DataFrame:
-    return broadcast_if_small(roster.select("candidate_id", F.lit(True).alias("candidate_known")))
+    return roster.select("candidate_id", F.lit(True).alias("candidate_known"))
 
 
 def validate_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
@@ -57,8 +60,7 @@ def validate_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) ->
 
 def enrich_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
     """Every ballot of a registered voter for a registered candidate, with both records."""
-    roster_side = broadcast_if_small(roster.select(*CANDIDATE_COLUMNS))
-    joined = stamped.join(roll, "voter_id", "inner").join(roster_side, "candidate_id", "inner")
+    joined = stamped.join(roll, "voter_id", "inner").join(roster.select(*CANDIDATE_COLUMNS), "candidate_id", "inner")
     return joined.select(
         "ballot_id", *VOTER_COLUMNS, *CANDIDATE_COLUMNS, "voting_time", F.lit(1).alias("vote")
     )
@@ -162,7 +164,7 @@ def intake_audit(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> Data
 def ledger_recount(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Per candidate with ledger rows: roster name, party, photo and the summed vote."""
     per_candidate = ledger.groupBy("candidate_id").agg(F.sum("vote").cast("long").alias("total_votes"))
-    roster_side = broadcast_if_small(roster.select("candidate_id", "candidate_name", "party_affiliation", "photo_url"))
+    roster_side = roster.select("candidate_id", "candidate_name", "party_affiliation", "photo_url")
     return per_candidate.join(roster_side, "candidate_id", "left").select(
         "candidate_id", "candidate_name", "party_affiliation", "photo_url", "total_votes"
     )

@@ -108,8 +108,19 @@ def _first_per_id(storable: DataFrame, id_col: str, columns: list[str]) -> DataF
     )
 
 
-def _register(flat: DataFrame, id_col: str, limited: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    classified = _classify(flat, id_col, limited)
+def classified_voter_profiles(responses: DataFrame) -> DataFrame:
+    """Flattened voter profiles with ``reason`` ('null_id', 'too_long' or null)."""
+    return _classify(flatten_voter_profiles(responses, keep_fetched_at=True), "voter_id", VOTER_LIMITED_COLUMNS)
+
+
+def classified_candidate_profiles(responses: DataFrame) -> DataFrame:
+    """Flattened nominee profiles with ``reason`` ('null_id', 'too_long' or null)."""
+    return _classify(flatten_candidate_profiles(responses, keep_fetched_at=True), "candidate_id",
+                     CANDIDATE_LIMITED_COLUMNS)
+
+
+def split_registered(classified: DataFrame, id_col: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (one per id) and rejected profiles with their reason."""
     storable = classified.where(F.col("reason").isNull())
     winners = _first_per_id(storable, id_col, columns)
     accepted = winners.select(*columns)
@@ -122,8 +133,7 @@ def _register(flat: DataFrame, id_col: str, limited: list[str], columns: list[st
 
 def register_voters(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The voter roll and the rejected voter profiles (with ``reason``)."""
-    return _register(flatten_voter_profiles(responses, keep_fetched_at=True), "voter_id", VOTER_LIMITED_COLUMNS,
-                     VOTER_COLUMNS)
+    return split_registered(classified_voter_profiles(responses), "voter_id", VOTER_COLUMNS)
 
 
 def voter_roll(responses: DataFrame) -> DataFrame:
@@ -138,8 +148,7 @@ def profile_rejects(responses: DataFrame) -> DataFrame:
 
 def register_candidates(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidate roster and the rejected nominee profiles (with ``reason``)."""
-    return _register(flatten_candidate_profiles(responses, keep_fetched_at=True), "candidate_id",
-                     CANDIDATE_LIMITED_COLUMNS, CANDIDATE_COLUMNS)
+    return split_registered(classified_candidate_profiles(responses), "candidate_id", CANDIDATE_COLUMNS)
 
 
 def candidate_roster(responses: DataFrame) -> DataFrame:

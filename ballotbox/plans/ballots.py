@@ -17,13 +17,13 @@ def stamp_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots of registered voters for registered candidates, with both records."""
     return ballots.enrich_ballots(inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir),
-                                  inputs.roster(spark, data_dir))
+                                  inputs.roster_for_joins(spark, data_dir))
 
 
 def orphan_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots naming an unregistered voter or candidate, with the reason."""
     return ballots.orphan_ballots(inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir),
-                                  inputs.roster(spark, data_dir))
+                                  inputs.roster_for_joins(spark, data_dir))
 
 
 def vote_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +33,22 @@ def vote_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ballot_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per voter id: ballots, valid ballots, time range and the admitted candidate."""
-    stamped, roll, roster = inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir), inputs.roster(spark, data_dir)
+    stamped, roll = inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir)
+    roster = inputs.roster_for_joins(spark, data_dir)
     return ballots.ballot_attempts(stamped, roll, roster, ballots.admit_first_votes(stamped, roll, roster))
 
 
 def intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots in, votes admitted and rejections by cause, in one row."""
     return ballots.intake_audit(inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir),
-                                inputs.roster(spark, data_dir))
+                                inputs.roster_for_joins(spark, data_dir))
 
 
 def ledger_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger votes per candidate with the roster's name, party and photo."""
-    return ballots.ledger_recount(inputs.ledger(spark, data_dir), inputs.roster(spark, data_dir))
+    roster = inputs.roster_for_joins(spark, data_dir)
+    ledger = ballots.admit_first_votes(inputs.stamped(spark, data_dir), inputs.roll(spark, data_dir), roster)
+    return ballots.ledger_recount(ledger, roster)
 
 
 def turnout_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.operators import ballots, registry, vote_feed
 from ballotbox.sources.tables import read_table
 
@@ -16,12 +17,17 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.candidate_roster(read_table(spark, data_dir, "candidate_profiles"))
 
 
+def roster_for_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster, broadcast to joins once a bounded count proves it small."""
+    return broadcast_if_small(roster(spark, data_dir))
+
+
 def stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     return ballots.stamp_ballots(read_table(spark, data_dir, "ballot_casts"))
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ballots.admit_first_votes(stamped(spark, data_dir), roll(spark, data_dir), roster(spark, data_dir))
+    return ballots.admit_first_votes(stamped(spark, data_dir), roll(spark, data_dir), roster_for_joins(spark, data_dir))
 
 
 def decoded_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,23 +43,30 @@ class Warehouse:
 
 
 def _new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """``rows`` whose keys are not yet stored at ``path`` (the table is created if absent)."""
-    store.create_table(spark, path, schema)
+    """``rows`` whose keys are not yet stored at ``path`` (all of them for a new table)."""
+    if not store.exists(spark, path, schema):
+        return rows
     return rows.join(store.read(spark, path, schema).select(*keys), keys, "left_anti")
 
 
 def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> None:
-    """Store new roll entries, quarantine refused profiles, announce each new voter."""
-    roll, rejected = registry.register_voters(responses)
-    fresh = _new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]).persist()
+    """Store new roll entries, quarantine refused profiles, announce each new voter.
+
+    The flattened profiles feed both the roll and the quarantine, so they are
+    kept for the duration of the job and released at its end.
+    """
+    classified = registry.classified_voter_profiles(responses).persist()
     try:
+        roll, rejected = registry.split_registered(classified, "voter_id", VOTER.fieldNames())
+        fresh = _new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]).persist()
         store.append(fresh, wh.table("voters"))
         store.append(voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
-    finally:
         fresh.unpersist()
-    quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
-                            ["response_id", "result_index"])
-    store.append(quarantined, wh.table("voter_rejects"))
+        quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
+                                ["response_id", "result_index"])
+        store.append(quarantined, wh.table("voter_rejects"))
+    finally:
+        classified.unpersist()
 
 
 def register_candidates(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> None:

@@ -55,9 +55,13 @@ def apply_roll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _intake_run(spark: SparkSession, data_dir: str) -> intake.IntakePaths:
-    paths = intake.IntakePaths(new_run_folder(spark, "ballot-intake"))
+    """Register the roll and roster, then run the intake over the ballot stream."""
+    wh = jobs.Warehouse(new_run_folder(spark, "ballot-intake"))
+    jobs.register_voters(spark, read_table(spark, data_dir, "voter_profiles"), wh)
+    jobs.register_candidates(spark, read_table(spark, data_dir, "candidate_profiles"), wh)
+    paths = intake.IntakePaths(wh.root)
     casts = read_table_stream(spark, data_dir, "ballot_casts")
-    query = intake.start_intake(casts, inputs.roll(spark, data_dir), inputs.roster(spark, data_dir), paths)
+    query = intake.start_intake(casts, jobs.stored_roll(spark, wh), jobs.stored_roster(spark, wh), paths)
     await_all(spark, [query])
     return paths
 

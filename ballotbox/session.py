@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library is tuned for: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting, and Arrow transfer for the few
-# pandas steps.
+# partition coalescing and skew-join splitting, RocksDB for streaming state,
+# removal of per-batch checkpoint files once unused, and Arrow transfer for
+# the one pandas step.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

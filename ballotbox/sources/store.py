@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None,
@@ -26,6 +27,15 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
         spark.catalog.createTable(catalog_name, path=path, source="parquet", schema=schema)
 
 
+def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """True when a table has been written at ``path``."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def drop_table(spark: SparkSession, catalog_name: str) -> None:
     """Forget a catalog table; the files at its location are left in place."""
     spark.sql(f"DROP TABLE IF EXISTS {catalog_name}")

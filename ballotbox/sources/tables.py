@@ -17,13 +17,29 @@ INPUT_SCHEMAS = {
 }
 
 
+# Tables whose rows are parsed (JSON messages, nested profiles); a scan of
+# them that yields fewer tasks than the cluster has cores is spread out first.
+PARSE_HEAVY = {"vote_feed", "voter_feed", "voter_profiles"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``data_dir`` as a batch DataFrame."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read input table ``name`` from ``data_dir`` as a batch DataFrame.
+
+    A parse-heavy table stored in fewer splittable pieces than the session
+    has cores (a single small file, say) is spread round-robin over the
+    default parallelism, so decoding uses every core.  A large table already
+    scans as many tasks and is left as it is.
+    """
+    df = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in PARSE_HEAVY:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,134 +1,84 @@
 """The counted vote of every voter, kept as streaming state, and its changes.
 
 Per voter id one message counts: the earliest voting time (missing times
-last), then the earliest log time, then the lowest partition and offset.  In
-a stream a message with an earlier voting time can arrive after another
-message of the same voter has been counted, so the counted message can
-change.  The per-voter state therefore keeps the counted message and emits
-change rows: ``sign = -1`` for the message no longer counted and
-``sign = +1`` for the one counted now.  Summing ``sign * vote`` over the
-changes of any group (candidate, state, hour) gives exact running totals,
-whatever the micro-batch boundaries, redeliveries or lateness.
-
-The state operator is ``applyInPandasWithState``: Spark owns partitioning,
-state storage (RocksDB at scale), checkpoints and replays; the Python part
-only compares a handful of keys per voter.  Times cross the Python boundary
-as epoch microseconds so no time-zone conversion can touch them.
+last), then the earliest log time, then the lowest partition and offset.
+That choice is the same ordered ``min`` aggregation the batch recount uses
+(:func:`ballotbox.operators.vote_feed.counted_votes`); on a stream it runs
+as a native stateful aggregation in update mode, combined map-side before
+the shuffle and kept in the state store, so a voter id that fills a tenth of
+the topic costs one state row.
+
+In a stream a message with an earlier voting time can arrive after another
+message of the same voter has been counted, so a voter's counted message can
+change.  Each micro-batch therefore turns the voters it updated into signed
+change rows: ``sign = -1`` for the message no longer counted (looked up in
+the query's counted history, written by earlier batches) and ``sign = +1``
+for the one counted now.  Summing ``sign * vote`` over the changes of any
+group (candidate, state, hour) gives exact running totals whatever the batch
+boundaries, redeliveries or lateness.  The changes are written to the
+query's changes table (one partition per batch), which is also the counted
+history: it is read only below the current batch id, so a replayed batch
+computes and writes the same changes again.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Fields of a counted message, in state and in change rows.  Times are epoch
-# microseconds here and turned back into timestamps by ``counted_changes``.
-MESSAGE_FIELDS = [
-    ("topic_partition", T.IntegerType()),
-    ("log_offset", T.LongType()),
-    ("log_time_us", T.LongType()),
-    ("candidate_id", T.StringType()),
-    ("candidate_name", T.StringType()),
-    ("party_affiliation", T.StringType()),
-    ("photo_url", T.StringType()),
-    ("state", T.StringType()),
-    ("voting_time_us", T.LongType()),
-    ("vote", T.IntegerType()),
-]
-# Executors receive the state function with this module's helpers by value,
-# so they need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MESSAGE_FIELDS])
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("voter_id", T.StringType(), True), T.StructField("sign", T.IntegerType(), True)]
-    + [T.StructField(n, t, True) for n, t in MESSAGE_FIELDS]
+from pyspark.sql.utils import AnalysisException
+
+from ballotbox.schemas import DECODED_VOTE
+from ballotbox.sources import store
+
+# A counted vote as stored: the voter id, then the decoded message fields.
+COUNTED_ROW = T.StructType([DECODED_VOTE["voter_id"]] + [f for f in DECODED_VOTE.fields if f.name != "voter_id"])
+_FIELDS = [f.name for f in COUNTED_ROW.fields if f.name != "voter_id"]
+
+# A signed change of a voter's counted vote.
+CHANGE_ROW = T.StructType(
+    [COUNTED_ROW["voter_id"], T.StructField("sign", T.IntegerType(), True)]
+    + [f for f in COUNTED_ROW.fields if f.name != "voter_id"]
 )
-_NAMES = [n for n, _ in MESSAGE_FIELDS]
-_ORDER = ["vt_missing", "voting_time_us", "log_time_us", "topic_partition", "log_offset"]
-
-
-def _order_key(row: dict) -> tuple:
-    missing = row["voting_time_us"] is None or pd.isna(row["voting_time_us"])
-    return (1 if missing else 0, 0 if missing else int(row["voting_time_us"]), int(row["log_time_us"]),
-            int(row["topic_partition"]), int(row["log_offset"]))
-
-
-def _clean(value):
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _best_in_chunk(pdf: pd.DataFrame) -> dict:
-    ranked = pdf.assign(vt_missing=pdf["voting_time_us"].isna()).sort_values(_ORDER, kind="mergesort")
-    first = ranked.iloc[0]
-    return {n: _clean(first[n]) for n in _NAMES}
-
-
-def track_counted_vote(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one voter's counted message; emit a retraction and an addition when it changes."""
-    best = None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        candidate = _best_in_chunk(chunk)
-        if best is None or _order_key(candidate) < _order_key(best):
-            best = candidate
-    if best is None:
-        return
-    previous = dict(zip(_NAMES, state.get)) if state.exists else None
-    if previous is not None and _order_key(previous) <= _order_key(best):
-        return
-    rows = []
-    if previous is not None:
-        rows.append({"voter_id": key[0], "sign": -1, **previous})
-    rows.append({"voter_id": key[0], "sign": 1, **best})
-    state.update(tuple(best[n] for n in _NAMES))
-    out = pd.DataFrame(rows, columns=CHANGE_SCHEMA.fieldNames())
-    for name in ("sign", "topic_partition", "vote"):
-        out[name] = out[name].astype("Int32")
-    for name in ("log_offset", "log_time_us", "voting_time_us"):
-        out[name] = out[name].astype("Int64")
-    yield out
-
-
-def counted_changes(countable: DataFrame) -> DataFrame:
-    """Change rows of the counted vote per voter, from a (streaming) frame of countable votes."""
-    prepared = countable.select(
-        "voter_id",
-        "topic_partition",
-        "log_offset",
-        F.unix_micros("log_time").alias("log_time_us"),
-        "candidate_id",
-        "candidate_name",
-        "party_affiliation",
-        "photo_url",
-        "state",
-        F.unix_micros("voting_time").alias("voting_time_us"),
-        "vote",
-    )
-    changes = prepared.groupBy("voter_id").applyInPandasWithState(
-        track_counted_vote, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+
+def _changes_table(spark: SparkSession, changes_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(store.with_batch_id(CHANGE_ROW)).parquet(changes_path)
+    except AnalysisException:
+        return spark.createDataFrame([], store.with_batch_id(CHANGE_ROW))
+
+
+def earlier_counted(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame:
+    """Counted rows added by batches before ``batch_id`` (empty when none)."""
+    rows = _changes_table(spark, changes_path)
+    return rows.where((F.col("batch_id") < batch_id) & (F.col("sign") > 0)).drop("sign")
+
+
+def batch_changes(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame:
+    """The change rows written by batch ``batch_id``."""
+    return _changes_table(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def counted_changes(updated: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Signed change rows for the voters a micro-batch updated.
+
+    ``updated`` holds the current counted row of every voter that received
+    messages in the batch; ``earlier`` the counted rows added by previous
+    batches (the latest per voter is the one counted before this batch).
+    Voters whose counted row is unchanged (a redelivery, a later message)
+    give no change.  Spark broadcasts the updated voters to the lookup when
+    their measured size allows, and shuffles otherwise.
+    """
+    now = updated.select("voter_id", F.struct(*[F.col(c) for c in _FIELDS]).alias("now"))
+    previous = (
+        earlier.join(now.select("voter_id"), "voter_id", "left_semi")
+        .groupBy("voter_id")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in _FIELDS]), "batch_id").alias("was"))
     )
-    return changes.select(
-        "voter_id",
-        "sign",
-        "topic_partition",
-        "log_offset",
-        F.timestamp_micros("log_time_us").alias("log_time"),
-        "candidate_id",
-        "candidate_name",
-        "party_affiliation",
-        "photo_url",
-        "state",
-        F.timestamp_micros("voting_time_us").alias("voting_time"),
-        "vote",
+    moved = now.join(previous, "voter_id", "left").where(~F.col("now").eqNullSafe(F.col("was")))
+    added = moved.select("voter_id", F.lit(1).alias("sign"), *[F.col("now")[c].alias(c) for c in _FIELDS])
+    retracted = moved.where(F.col("was").isNotNull()).select(
+        "voter_id", F.lit(-1).alias("sign"), *[F.col("was")[c].alias(c) for c in _FIELDS]
     )
+    return added.unionByName(retracted)

@@ -85,7 +85,7 @@ def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int
 
 def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
     """Enriched vote messages for ledger rows: 15 voter fields, 6 candidate fields, time and vote."""
-    roster_side = broadcast_if_small(roster.select(*CANDIDATE_COLUMNS))
+    roster_side = roster.select(*CANDIDATE_COLUMNS)
     enriched = ledger.select("voter_id", "candidate_id", "voting_time", "vote").join(roll, "voter_id").join(
         roster_side, "candidate_id"
     )
@@ -125,8 +125,13 @@ def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
 
 def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: IntakePaths,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start the intake over a streaming frame of ballot casts; refuses a roster under 2."""
+    """Start the intake over a streaming frame of ballot casts; refuses a roster under 2.
+
+    The roster is fixed when the job starts (as the candidates are loaded
+    once) and is broadcast to every micro-batch after a size check.
+    """
     registry.require_candidates(roster)
+    roster = broadcast_if_small(roster)
     store.create_table(casts.sparkSession, paths.ledger, store.with_batch_id(LEDGER_ROW), partition_by=["batch_id"])
     return (
         casts.writeStream.queryName("intake")

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotbox.functions.codec import to_json_value, utf8_key
 from ballotbox.functions.time import hour_start
 from ballotbox.operators import vote_feed
-from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL, DECODED_VOTE
+from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL
 from ballotbox.sources import store
 from ballotbox.streaming import counting, totals
 from ballotbox.streaming.runner import await_all, trigger_options
@@ -41,8 +41,7 @@ STATE_GROUP_SCHEMA = T.StructType([T.StructField("state", T.StringType(), True)]
 HOUR_GROUP_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType(), True), T.StructField("candidate_id", T.StringType(), True)
 ])
-# A counted vote as stored: the voter id, then the decoded message fields.
-COUNTED_ROW = T.StructType([DECODED_VOTE["voter_id"]] + [f for f in DECODED_VOTE.fields if f.name != "voter_id"])
+COUNTED_ROW = counting.COUNTED_ROW
 
 
 @dataclass(frozen=True)
@@ -66,9 +65,9 @@ class TallyPaths:
     def hourly_totals(self) -> str:
         return f"{self.root}/tables/hourly_totals"
 
-    @property
-    def counted_votes(self) -> str:
-        return f"{self.root}/tables/counted_votes"
+    def history(self, query: str) -> str:
+        """Signed changes of counted votes written by one query, one partition per micro-batch."""
+        return f"{self.root}/tables/counted_changes_{query}"
 
     @property
     def quarantine(self) -> str:
@@ -89,9 +88,35 @@ def countable_stream(topic: DataFrame) -> DataFrame:
     return decoded.withWatermark("voting_time", WATERMARK_DELAY)
 
 
-def counted_change_stream(topic: DataFrame) -> DataFrame:
-    """Signed changes of every voter's counted vote."""
-    return counting.counted_changes(countable_stream(topic))
+def counted_vote_stream(topic: DataFrame) -> DataFrame:
+    """The current counted message of every voter, as a stateful streaming aggregation."""
+    return vote_feed.counted_votes(countable_stream(topic))
+
+
+def _with_changes(changes_path: str, handle):
+    """A ``foreachBatch`` handler that turns updated counted votes into signed changes first.
+
+    The changes are written to the query's changes table before any totals
+    are folded, which cuts their lineage: later writes cannot alter them.
+    A batch that changed no counted vote (a no-data batch, or only
+    redeliveries) writes nothing more.
+    """
+
+    def run(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        updated = updated.persist()
+        try:
+            if updated.isEmpty():
+                return
+            earlier = counting.earlier_counted(spark, changes_path, batch_id)
+            store.write_batch(counting.counted_changes(updated, earlier), changes_path, batch_id)
+        finally:
+            updated.unpersist()
+        changes = counting.batch_changes(spark, changes_path, batch_id)
+        if not changes.isEmpty():
+            handle(changes, batch_id)
+
+    return run
 
 
 def _candidate_batch(paths: TallyPaths):
@@ -100,24 +125,20 @@ def _candidate_batch(paths: TallyPaths):
 
     def run(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        changes = changes.persist()
+        folded = totals.fold(
+            totals.previous_snapshot(spark, paths.candidate_totals, schema, batch_id),
+            totals.deltas(changes, [F.col(c) for c in group_names]),
+            group_names,
+        ).persist()
         try:
-            store.write_batch(changes.where(F.col("sign") > 0).select(*COUNTED_ROW.fieldNames()), paths.counted_votes,
-                              batch_id)
-            folded = totals.fold(
-                totals.previous_snapshot(spark, paths.candidate_totals, schema, batch_id),
-                totals.deltas(changes, [F.col(c) for c in group_names]),
-                group_names,
-            ).persist()
             totals.write_fold(folded, group_names, paths.candidate_totals, batch_id)
             changed = folded.where("changed").select(
                 *group_names,
                 F.when(F.col("counted") > 0, totals.total_of()).cast("long").alias("total_votes"),
             )
             store.write_batch(changelog_messages(changed), paths.candidate_changelog, batch_id)
-            folded.unpersist()
         finally:
-            changes.unpersist()
+            folded.unpersist()
 
     return run
 
@@ -168,11 +189,12 @@ def _hourly_batch(paths: TallyPaths):
     return run
 
 
-def _start(stream: DataFrame, name: str, paths: TallyPaths, handler, trigger: dict) -> StreamingQuery:
+def _start(topic: DataFrame, name: str, paths: TallyPaths, handler, trigger: dict) -> StreamingQuery:
     return (
-        stream.writeStream.queryName(name)
+        counted_vote_stream(topic).writeStream.queryName(name)
+        .outputMode("update")
         .option("checkpointLocation", paths.checkpoint(name))
-        .foreachBatch(handler)
+        .foreachBatch(_with_changes(paths.history(name), handler))
         .trigger(**trigger)
         .start()
     )
@@ -182,11 +204,11 @@ def start_tally(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None
                 hourly: bool = False, quarantine: bool = True) -> list[StreamingQuery]:
     """Start the tally's queries over a streaming vote topic."""
     trigger = trigger or trigger_options()
-    started = [_start(counted_change_stream(topic), "tally", paths, _candidate_batch(paths), trigger)]
+    started = [_start(topic, "tally", paths, _candidate_batch(paths), trigger)]
     if turnout:
-        started.append(_start(counted_change_stream(topic), "turnout", paths, _turnout_batch(paths), trigger))
+        started.append(_start(topic, "turnout", paths, _turnout_batch(paths), trigger))
     if hourly:
-        started.append(_start(counted_change_stream(topic), "hourly", paths, _hourly_batch(paths), trigger))
+        started.append(_start(topic, "hourly", paths, _hourly_batch(paths), trigger))
     if quarantine:
         rejected = vote_feed.corrupt_vote_messages(topic)
         started.append(
@@ -201,11 +223,11 @@ def start_tally(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None
 
 
 def start_turnout_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
-    return _start(counted_change_stream(topic), "turnout", paths, _turnout_batch(paths), trigger or trigger_options())
+    return _start(topic, "turnout", paths, _turnout_batch(paths), trigger or trigger_options())
 
 
 def start_hourly_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
-    return _start(counted_change_stream(topic), "hourly", paths, _hourly_batch(paths), trigger or trigger_options())
+    return _start(topic, "hourly", paths, _hourly_batch(paths), trigger or trigger_options())
 
 
 def run_to_end(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -233,9 +255,9 @@ def hourly_totals(spark: SparkSession, paths: TallyPaths) -> DataFrame:
     return snap.select("window_start", "candidate_id", totals.total_of().cast("long").alias("votes"))
 
 
-def counted_votes(spark: SparkSession, paths: TallyPaths) -> DataFrame:
+def counted_votes(spark: SparkSession, paths: TallyPaths, query: str = "tally") -> DataFrame:
     """Per voter, the message counted now: the latest batch's addition for that voter."""
-    rows = spark.read.schema(store.with_batch_id(COUNTED_ROW)).parquet(paths.counted_votes)
+    rows = counting.earlier_counted(spark, paths.history(query), 2**62)
     fields = [c for c in COUNTED_ROW.fieldNames() if c != "voter_id"]
     latest = rows.groupBy("voter_id").agg(F.max_by(F.struct(*fields), "batch_id").alias("r"))
     return latest.select("voter_id", *[F.col("r")[c].alias(c) for c in fields])

@@ -40,14 +40,27 @@ def deltas(changes: DataFrame, groups: list[Column]) -> DataFrame:
     )
 
 
-def previous_snapshot(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The snapshot written by batch ``batch_id - 1``, or an empty one."""
-    if batch_id > 0:
+def previous_snapshot(spark: SparkSession, path: str, schema: T.StructType, batch_id: int,
+                      probes: int = 8) -> DataFrame:
+    """The latest snapshot written before ``batch_id``, or an empty one.
+
+    Batches that changed nothing write no snapshot, so the nearest earlier
+    batch ids are tried first; past a few of them the table's partitions are
+    searched for the newest one below ``batch_id``.
+    """
+    for earlier in range(batch_id - 1, max(-1, batch_id - 1 - probes), -1):
         try:
-            return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
+            return spark.read.schema(schema).parquet(f"{path}/batch_id={earlier}")
         except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+            continue
+    if batch_id - 1 - probes < 0:
+        return spark.createDataFrame([], schema)
+    try:
+        older = spark.read.schema(store.with_batch_id(schema)).parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = older.agg(F.max("batch_id").alias("b"))
+    return older.join(newest, older["batch_id"] == newest["b"], "left_semi").select(*schema.fieldNames())
 
 
 def fold(previous: DataFrame, batch_deltas: DataFrame, group_names: list[str]) -> DataFrame:

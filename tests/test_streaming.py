@@ -89,20 +89,23 @@ def test_a_late_first_vote_moves_the_count(spark, tmp_path):
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
+    from ballotbox.streaming import counting
+
     paths = tally.TallyPaths(str(tmp_path / "run"))
-    change_rows = [("a", 1, 0, 0, at(9), "c1", "N", "P", "ph", "S", at(9), 1),
-                   ("b", 1, 0, 1, at(9), "c2", "N2", None, "ph2", None, at(9), 1)]
-    change_schema = ("voter_id string, sign int, topic_partition int, log_offset long, log_time timestamp, "
-                     "candidate_id string, candidate_name string, party_affiliation string, photo_url string, "
-                     "state string, voting_time timestamp, vote int")
-    changes = spark.createDataFrame(change_rows, change_schema)
-    handler = tally._candidate_batch(paths)
-    handler(changes, 0)
+    updated = spark.createDataFrame(
+        [("a", 0, 0, at(9), "c1", "N", "P", "ph", "S", at(9), 1), ("b", 0, 1, at(9), "c2", "N2", None, "ph2", None, at(9), 1)],
+        counting.COUNTED_ROW,
+    )
+    handler = tally._with_changes(paths.history("tally"), tally._candidate_batch(paths))
+    handler(updated, 0)
     first = _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes")
-    handler(changes, 0)
+    handler(updated, 0)
     assert _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes") == first == [("c1", 1), ("c2", 1)]
     assert tally.candidate_changelog(spark, paths).count() == 2
     assert tally.counted_votes(spark, paths).count() == 2
+    handler(updated, 1)
+    assert _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes") == first
+    assert tally.candidate_changelog(spark, paths).count() == 2
 
 
 def test_intake_stream_matches_batch_ledger_and_survives_replay(spark, tmp_path):
