@@ -17,9 +17,9 @@ INPUT_SCHEMAS = {
 }
 
 
-# Tables whose rows are parsed (JSON messages, nested profiles); a scan of
+# Tables whose rows are parsed from JSON text; a scan of
 # them that yields fewer tasks than the cluster has cores is spread out first.
-PARSE_HEAVY = {"vote_feed", "voter_feed", "voter_profiles"}
+PARSE_HEAVY = {"vote_feed", "voter_feed"}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,15 +3,16 @@
 Ballots arrive as a stream.  Every micro-batch is handled in ``foreachBatch``
 with the batch operators of :mod:`ballotbox.operators.ballots`:
 
-1. stamp the new ballots and drop ballot ids already handled by earlier
-   batches (copies of a resubmitted ballot count once);
+1. drop ballot ids seen before (a streaming deduplication whose state is
+   kept in the state store, so copies of a resubmitted ballot count once
+   without rereading earlier output) and stamp the new ballots;
 2. validate them against the roll and the roster (roster broadcast after a
    size check), so an invalid ballot never uses up a vote;
 3. admit per voter the earliest valid ballot, skipping voters admitted by an
    earlier batch (an earlier batch wins, then the earlier time and ballot id);
-4. write the admitted votes to the ledger, the refused ballots (with their
-   reason) to the rejects table, and one enriched vote message per admitted
-   ballot to the vote topic.
+4. write every handled ballot with its reason (null when admitted) to the
+   outcomes table, then the admitted votes to the ledger and one enriched
+   vote message per admitted ballot to the vote topic.
 
 All three writes go to the batch's own ``batch_id`` partition and read only
 lower batch ids, so a replayed batch rewrites exactly what it wrote before
@@ -68,8 +69,9 @@ class IntakePaths:
         return f"{self.root}/tables/votes"
 
     @property
-    def rejects(self) -> str:
-        return f"{self.root}/tables/rejected_ballots"
+    def outcomes(self) -> str:
+        """Every handled ballot with its reason; a null reason means admitted."""
+        return f"{self.root}/tables/ballot_outcomes"
 
     @property
     def vote_topic(self) -> str:
@@ -97,27 +99,22 @@ def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame) -> Data
 def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
     def run(casts: DataFrame, batch_id: int) -> None:
         spark = casts.sparkSession
-        seen = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).select("ballot_id").unionByName(
-            _earlier(spark, paths.rejects, REJECT_ROW, batch_id).select("ballot_id")
-        )
         admitted_before = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).select("voter_id")
-        stamped = ballots.stamp_ballots(casts).join(seen, "ballot_id", "left_anti")
+        stamped = ballots.stamp_ballots(casts)
         fresh = ballots.admitted_ballots(stamped, roll, roster).join(admitted_before, "voter_id", "left_anti")
-        outcome = ballots.rejected_ballots(stamped, roll, roster, fresh).select(
-            *REJECT_ROW.fieldNames(), F.lit(None).cast("string").alias("admitted_candidate")
-        ).unionByName(fresh.select(
+        outcome = ballots.rejected_ballots(stamped, roll, roster, fresh).unionByName(fresh.select(
             "ballot_id", "voter_id", "candidate_id", "voting_time", F.lit(None).cast("string").alias("reason"),
-            F.col("candidate_id").alias("admitted_candidate"),
         ))
-        # The batch's outcome is checkpointed before anything is written, so the
-        # writes below cannot change what it was computed from.
-        outcome = outcome.checkpoint(eager=True)
-        admitted = outcome.where(F.col("reason").isNull()).select(
+        # The batch's outcome is written once; everything else is derived from
+        # what was written, so later writes cannot change it.
+        store.write_batch(outcome, paths.outcomes, batch_id)
+        written = spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.outcomes).where(
+            F.col("batch_id") == batch_id
+        )
+        admitted = written.where(F.col("reason").isNull()).select(
             "voter_id", "candidate_id", "voting_time", F.lit(1).alias("vote"), "ballot_id"
         )
         store.write_batch(admitted, paths.ledger, batch_id)
-        store.write_batch(outcome.where(F.col("reason").isNotNull()).select(*REJECT_ROW.fieldNames()),
-                          paths.rejects, batch_id)
         store.write_batch(vote_messages(admitted, roll, roster), paths.vote_topic, batch_id)
 
     return run
@@ -134,7 +131,7 @@ def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: In
     roster = broadcast_if_small(roster)
     store.create_table(casts.sparkSession, paths.ledger, store.with_batch_id(LEDGER_ROW), partition_by=["batch_id"])
     return (
-        casts.writeStream.queryName("intake")
+        casts.dropDuplicates(["ballot_id"]).writeStream.queryName("intake")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(_handle_batch(paths, roll, roster))
         .trigger(**(trigger or trigger_options()))
@@ -150,7 +147,10 @@ def ledger(spark: SparkSession, paths: IntakePaths) -> DataFrame:
 
 
 def rejects(spark: SparkSession, paths: IntakePaths) -> DataFrame:
-    return spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.rejects)
+    """Refused ballots with their reason."""
+    return spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.outcomes).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def published_votes(spark: SparkSession, paths: IntakePaths) -> DataFrame:
