@@ -15,8 +15,9 @@ from ballotbox.schemas import CORRUPT_FIELD
 
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
-# Text forms of a whole number: an optional sign and digits.
-_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+# Text forms of a whole number: an optional sign, digits and an optional
+# fraction of zeros (7, +7, 7.0).
+_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 # A leading ISO calendar date.
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # The two vote-time layouts: "yyyy-MM-dd HH:mm:ss" and "yyyy-MM-ddTHH:mm:ssZ".
@@ -42,7 +43,8 @@ def is_json_object(parsed: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The int a number or numeric string holds; null for anything else."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.trim(text).try_cast("int"))
+    digits = F.regexp_replace(F.trim(text), r"\.0*$", "")
+    return F.when(text.rlike(_WHOLE_NUMBER), digits.try_cast("int"))
 
 
 def iso_date(text: Column) -> Column:

@@ -28,8 +28,8 @@ fdecoded AS (
            s->>'$.email' AS email,
            s->>'$.phone_number' AS phone_number,
            s->>'$.picture' AS picture,
-           CASE WHEN regexp_matches(s->>'$.registered_age', '^\s*[+-]?[0-9]+\s*$')
-                THEN try_cast(trim(s->>'$.registered_age') AS INTEGER) END AS registered_age
+           CASE WHEN regexp_matches(s->>'$.registered_age', '^\s*[+-]?[0-9]+(\.0*)?\s*$')
+                THEN try_cast(regexp_replace(trim(s->>'$.registered_age'), '\.0*$', '') AS INTEGER) END AS registered_age
     FROM fobj
 ),
 usable AS (

@@ -27,7 +27,7 @@ decoded AS (
                     THEN try_strptime(s->>'$.voting_time', '%Y-%m-%dT%H:%M:%SZ')
            END AS voting_time,
            CASE WHEN s->>'$.vote' IS NULL THEN 1
-                WHEN regexp_matches(s->>'$.vote', '^\s*[+-]?[0-9]+\s*$') THEN try_cast(trim(s->>'$.vote') AS INTEGER)
+                WHEN regexp_matches(s->>'$.vote', '^\s*[+-]?[0-9]+(\.0*)?\s*$') THEN try_cast(regexp_replace(trim(s->>'$.vote'), '\.0*$', '') AS INTEGER)
            END AS vote
     FROM vobj
     WHERE is_object

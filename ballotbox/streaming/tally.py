@@ -136,7 +136,7 @@ def _candidate_batch(paths: TallyPaths):
                 *group_names,
                 F.when(F.col("counted") > 0, totals.total_of()).cast("long").alias("total_votes"),
             )
-            store.write_batch(changelog_messages(changed), paths.candidate_changelog, batch_id)
+            store.write_batch(changelog_messages(changed, "candidate_id"), paths.candidate_changelog, batch_id)
         finally:
             folded.unpersist()
 
@@ -144,7 +144,7 @@ def _candidate_batch(paths: TallyPaths):
 
 
 def changelog_messages(changed: DataFrame, key: str | None = None) -> DataFrame:
-    """Changed totals as topic messages (JSON values with every field, nulls kept)."""
+    """Changed totals as topic messages keyed by their group (JSON values with every field, nulls kept)."""
     value = to_json_value(F.struct(*[F.col(c) for c in changed.columns]))
     key_col = utf8_key(F.col(key)) if key else F.lit(None).cast("binary")
     return changed.select(key_col.alias("msg_key"), value.alias("msg_value"))
@@ -163,7 +163,7 @@ def _turnout_batch(paths: TallyPaths):
         try:
             totals.write_fold(folded, ["state"], paths.state_totals, batch_id)
             changed = folded.where("changed").select("state", F.col("counted").alias("total_votes"))
-            store.write_batch(changelog_messages(changed), paths.turnout_changelog, batch_id)
+            store.write_batch(changelog_messages(changed, "state"), paths.turnout_changelog, batch_id)
         finally:
             folded.unpersist()
 

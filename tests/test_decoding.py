@@ -49,8 +49,11 @@ def test_vote_and_time_typing(spark):
         vote_value("h", "c", voting_time=""),
         vote_value("i", "c", voting_time="03/11/2026 10:00"),
         vote_value("j", "c", voting_time=...),
+        vote_value("k", "c", vote=2.0),
+        vote_value("l", "c", vote=" 4 "),
     ])
     assert [got[i].vote for i in range(6)] == [1, 1, 1, None, None, 3]
+    assert (got[10].vote, got[11].vote) == (2, 4)
     assert got[0].voting_time.timestamp() == at(10).timestamp()
     assert got[6].voting_time.timestamp() == at(10, 0, 5).timestamp()
     assert [got[i].voting_time for i in range(7, 10)] == [None, None, None]
