@@ -23,7 +23,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if catalog_name:
+    if catalog_name and not spark.catalog.tableExists(catalog_name):
         spark.catalog.createTable(catalog_name, path=path, source="parquet", schema=schema)
 
 
@@ -42,8 +42,9 @@ def drop_table(spark: SparkSession, catalog_name: str) -> None:
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path``."""
+    """Append rows to the table at ``path``; catalog readers of the path see them."""
     df.write.mode("append").parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
