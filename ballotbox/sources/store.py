@@ -42,7 +42,10 @@ def drop_table(spark: SparkSession, catalog_name: str) -> None:
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path``; catalog readers of the path see them."""
+    """Append rows to the table at ``path``; cached readers of the path see them.
+
+    A catalog table over the path also needs ``spark.catalog.refreshTable``.
+    """
     df.write.mode("append").parquet(path)
     df.sparkSession.catalog.refreshByPath(path)
 

@@ -16,6 +16,7 @@ def test_create_append_and_drop(spark, tmp_path):
     assert store.read(spark, path, CANDIDATE).count() == 0
     store.append(roster(spark, ["c1", "c2"]), path)
     store.create_table(spark, path, CANDIDATE)
+    spark.catalog.refreshTable("candidates_test")
     assert spark.table("candidates_test").count() == 2
     store.drop_table(spark, "candidates_test")
     assert not spark.catalog.tableExists("candidates_test")
