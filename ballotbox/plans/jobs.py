@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotbox.operators import registry, roll as roll_ops, voter_feed
-from ballotbox.schemas import CANDIDATE, VOTER
-from ballotbox.sources import store
+from ballotbox.schemas import CANDIDATE, TOPIC_MESSAGE, VOTER
+from ballotbox.sources import store, topics
 
 REJECT_ROW = {
     "voter_id": T.StructType([
@@ -26,7 +26,6 @@ REJECT_ROW = {
         T.StructField("candidate_id", T.StringType(), True), T.StructField("reason", T.StringType(), True),
     ]),
 }
-MESSAGE_ROW = T.StructType([T.StructField("msg_key", T.BinaryType(), True), T.StructField("msg_value", T.BinaryType(), True)])
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse) ->
         roll, rejected = registry.split_registered(classified, "voter_id", VOTER.fieldNames())
         fresh = _new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]).persist()
         store.append(fresh, wh.table("voters"))
-        store.append(voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
+        _publish(spark, voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
         fresh.unpersist()
         quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
                                 ["response_id", "result_index"])
@@ -88,12 +87,19 @@ def top_up_roster(spark: SparkSession, responses: DataFrame, wh: Warehouse, targ
     return added
 
 
+def _publish(spark: SparkSession, messages: DataFrame, topic: str) -> None:
+    """Append keyed messages to a folder topic as its next publication."""
+    publication = store.next_batch_id(spark, topic)
+    store.write_batch(topics.as_topic_log(messages, publication, F.current_timestamp()), topic, publication)
+
+
 def publish_voters(spark: SparkSession, roll: DataFrame, wh: Warehouse) -> None:
     """Announce roll entries not yet on the voter topic."""
     topic = wh.topic("voter_topic")
-    store.create_table(spark, topic, MESSAGE_ROW)
     messages = voter_feed.encode_voter_messages(roll)
-    store.append(messages.join(store.read(spark, topic, MESSAGE_ROW).select("msg_key"), "msg_key", "left_anti"), topic)
+    if store.exists(spark, topic, TOPIC_MESSAGE):
+        messages = messages.join(topics.read_folder_topic(spark, topic).select("msg_key"), "msg_key", "left_anti")
+    _publish(spark, messages, topic)
 
 
 def apply_roll_changes(spark: SparkSession, roll_path: str, changes: DataFrame, snapshot_path: str) -> None:
@@ -113,13 +119,11 @@ def stored_roster(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def published(spark: SparkSession, wh: Warehouse, topic: str) -> DataFrame:
-    return store.read(spark, wh.topic(topic), MESSAGE_ROW)
+    """Keyed messages published to one of the warehouse's topics."""
+    return topics.read_folder_topic(spark, wh.topic(topic)).select("msg_key", "msg_value")
 
 
 def quarantine(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
     key = "voter_id" if kind == "voter" else "candidate_id"
     return store.read(spark, wh.table(f"{kind}_rejects"), REJECT_ROW[key])
 
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -61,6 +61,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """One more than the highest ``batch_id`` partition at ``path`` (0 for a new table)."""
+    try:
+        rows = spark.read.schema("batch_id long").parquet(path)
+    except AnalysisException:
+        return 0
+    highest = rows.agg(F.max("batch_id")).first()[0]
+    return 0 if highest is None else int(highest) + 1
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by these helpers with its known schema."""
     return spark.read.schema(schema).parquet(path)

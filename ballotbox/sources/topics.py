@@ -9,7 +9,7 @@ replay of that batch replaces only its own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.schemas import TOPIC_MESSAGE
@@ -40,9 +40,35 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
 
 
 def read_folder_topic(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Read every message published to a folder topic."""
+    """Read every message published to a folder topic (its ``batch_id`` partitions included)."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(TOPIC_MESSAGE).option("recursiveFileLookup", "true").parquet(folder)
+    return reader.schema(TOPIC_MESSAGE).option("recursiveFileLookup", "true").parquet(folder).select(
+        *TOPIC_MESSAGE.fieldNames()
+    )
+
+
+# Offsets of a folder topic: the batch id in the high bits, Spark's row id
+# below them.  Spark's row id is the write task's partition index shifted by
+# 33 bits plus the row's position, so offsets stay unique while one batch is
+# written by fewer than 128 tasks.
+OFFSET_BITS_PER_BATCH = 40
+
+
+def as_topic_log(messages: DataFrame, batch_id: int, log_time: Column, partitions: int = 12) -> DataFrame:
+    """Give keyed messages the columns a topic assigns: partition by key, offset and append time.
+
+    ``log_time`` should be deterministic (a column of the data) so that a
+    replayed batch writes the same rows again.
+    """
+    return messages.select(
+        F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("topic_partition"),
+        (F.lit(batch_id).cast("long") * F.lit(1 << OFFSET_BITS_PER_BATCH) + F.monotonically_increasing_id()).alias(
+            "log_offset"
+        ),
+        log_time.alias("log_time"),
+        "msg_key",
+        "msg_value",
+    )
 
 
 def write_kafka_batch(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

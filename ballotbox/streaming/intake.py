@@ -34,7 +34,7 @@ from ballotbox.functions.codec import to_json_value, utf8_key
 from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.operators import ballots, registry
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
-from ballotbox.sources import store
+from ballotbox.sources import store, topics
 from ballotbox.streaming.runner import trigger_options
 
 LEDGER_ROW = T.StructType([
@@ -51,7 +51,6 @@ REJECT_ROW = T.StructType([
     T.StructField("voting_time", T.TimestampType(), True),
     T.StructField("reason", T.StringType(), True),
 ])
-MESSAGE_ROW = T.StructType([T.StructField("msg_key", T.BinaryType(), True), T.StructField("msg_value", T.BinaryType(), True)])
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int
         return spark.createDataFrame([], store.with_batch_id(schema))
 
 
-def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
+def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame, keep_time: bool = False) -> DataFrame:
     """Enriched vote messages for ledger rows: 15 voter fields, 6 candidate fields, time and vote."""
     roster_side = roster.select(*CANDIDATE_COLUMNS)
     enriched = ledger.select("voter_id", "candidate_id", "voting_time", "vote").join(roll, "voter_id").join(
@@ -93,7 +92,9 @@ def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame) -> Data
     )
     value = F.struct(*[F.col(c) for c in VOTER_COLUMNS], *[F.col(c) for c in CANDIDATE_COLUMNS],
                      F.col("voting_time"), F.col("vote"))
-    return enriched.select(utf8_key(F.col("voter_id")).alias("msg_key"), to_json_value(value).alias("msg_value"))
+    extra = ["voting_time"] if keep_time else []
+    return enriched.select(utf8_key(F.col("voter_id")).alias("msg_key"), to_json_value(value).alias("msg_value"),
+                           *extra)
 
 
 def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
@@ -115,7 +116,9 @@ def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
             "voter_id", "candidate_id", "voting_time", F.lit(1).alias("vote"), "ballot_id"
         )
         store.write_batch(admitted, paths.ledger, batch_id)
-        store.write_batch(vote_messages(admitted, roll, roster), paths.vote_topic, batch_id)
+        published = topics.as_topic_log(vote_messages(admitted, roll, roster, keep_time=True), batch_id,
+                                        F.col("voting_time"))
+        store.write_batch(published, paths.vote_topic, batch_id)
 
     return run
 
@@ -154,4 +157,10 @@ def rejects(spark: SparkSession, paths: IntakePaths) -> DataFrame:
 
 
 def published_votes(spark: SparkSession, paths: IntakePaths) -> DataFrame:
-    return spark.read.schema(store.with_batch_id(MESSAGE_ROW)).parquet(paths.vote_topic).select("msg_key", "msg_value")
+    """The keyed vote messages published so far."""
+    return vote_topic(spark, paths).select("msg_key", "msg_value")
+
+
+def vote_topic(spark: SparkSession, paths: IntakePaths, streaming: bool = False) -> DataFrame:
+    """The published vote topic with its log columns, for the tally to read."""
+    return topics.read_folder_topic(spark, paths.vote_topic, streaming)

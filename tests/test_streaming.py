@@ -170,3 +170,24 @@ def test_compaction_honours_tombstones_against_older_messages(spark, tmp_path):
     feed = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(source)
     batch = voter_feed.compacted_voters(voter_feed.latest_per_key(voter_feed.voter_upserts(feed)))
     assert {r.voter_id: r.address_city for r in batch.collect()} == got
+
+
+def test_intake_publishes_a_topic_the_tally_reads(spark, tmp_path):
+    source = str(tmp_path / "casts")
+    voters, candidates = roll(spark, ["v1", "v2", "v3", "v4"]), roster(spark, ["c1", "c2", "c3"])
+    rows = [(1, "v1", "c1", at(9), at(9)), (2, "v2", "c2", at(9), at(9)), (3, "v3", "c2", at(10), at(10)),
+            (4, "v1", "c3", at(11), at(11)), (5, "v4", "zz", at(11), at(11))]
+    streams.write_batch_file(source, 0, rows[:2], streams.CASTS)
+    streams.write_batch_file(source, 1, rows[2:], streams.CASTS)
+    intake_paths = intake.IntakePaths(str(tmp_path / "intake"))
+    stream = spark.readStream.schema(schemas.BALLOT_CAST).option("maxFilesPerTrigger", 1).parquet(source)
+    tally.run_to_end(spark, [intake.start_intake(stream, voters, candidates, intake_paths)])
+
+    tally_paths = tally.TallyPaths(str(tmp_path / "tally"))
+    topic = intake.vote_topic(spark, intake_paths, streaming=True)
+    tally.run_to_end(spark, tally.start_tally(topic, tally_paths))
+    recount = ballots.ledger_recount(intake.ledger(spark, intake_paths), candidates)
+    assert _rows(tally.candidate_totals(spark, tally_paths), "candidate_id", "total_votes") == \
+        _rows(recount, "candidate_id", "total_votes") == [("c1", 1), ("c2", 2)]
+    positions = intake.vote_topic(spark, intake_paths).select("topic_partition", "log_offset").distinct().count()
+    assert positions == 3
