@@ -85,39 +85,73 @@ def roll_history(roll: DataFrame, changes: DataFrame) -> DataFrame:
 
     Version 0 is the roll row.  Each applied update opens the next version;
     a delete closes the last one and marks it deleted.  The running value of
-    each column is the last non-null one so far in change order, computed
-    with a per-voter window over that voter's applied changes.
+    each column is the last non-null one so far in change order.
+
+    A voter with a great many changes is not handled by one task.  All steps
+    are sorted globally, which range-partitions them into contiguous blocks
+    (a busy voter spans several), and the sorted steps are checkpointed so
+    the blocks stay fixed.  Each (voter, block) segment is summarized (row
+    count, last non-null value per column, first change time); a window over
+    a voter's few segments turns those into what each block carries in from
+    earlier ones.  The running values are then computed per (voter, block),
+    so no window partition holds more than one block.
     """
+    from ballotbox.session import checkpoint_root
+
     cleaned = clean_changes(roll, changes)
     deletes = _first_deletes(cleaned)
-    updates = _effective_updates(cleaned, deletes).select("voter_id", "changed_at", "change_id",
-                                                          *CHANGEABLE_VOTER_COLUMNS)
+    updates = _effective_updates(cleaned, deletes).join(roll.select("voter_id"), "voter_id", "left_semi")
     base = roll.select(
-        "voter_id",
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"),
-        *CHANGEABLE_VOTER_COLUMNS,
+        "voter_id", F.lit(0).alias("is_base"), F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("long").alias("change_id"), *CHANGEABLE_VOTER_COLUMNS,
+    )
+    steps = base.unionByName(updates.select(
+        "voter_id", F.lit(1).alias("is_base"), "changed_at", "change_id", *CHANGEABLE_VOTER_COLUMNS
+    ))
+    checkpoint_root(roll.sparkSession)
+    ordered = (
+        steps.orderBy("voter_id", "is_base", "changed_at", "change_id")
+        .select("*", F.monotonically_increasing_id().alias("seq"), F.spark_partition_id().alias("block"))
+        .checkpoint(eager=True)
     )
-    steps = base.withColumn("is_base", F.lit(0)).unionByName(
-        updates.join(roll.select("voter_id"), "voter_id", "left_semi").withColumn("is_base", F.lit(1))
+
+    latest = {c: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))) for c in
+              CHANGEABLE_VOTER_COLUMNS}
+    segments = ordered.groupBy("voter_id", "block").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("changed_at", "seq").alias("first_from"),
+        *[agg.alias(f"last_{c}") for c, agg in latest.items()],
+    )
+    by_block = Window.partitionBy("voter_id").orderBy("block")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carry = segments.join(deletes, "voter_id", "left").select(
+        "voter_id",
+        "block",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+        F.lead("first_from").over(by_block).alias("next_block_from"),
+        F.col("deleted_by.changed_at").alias("removed_at"),
+        *[F.last(f"last_{c}", ignorenulls=True).over(before)["v"].alias(f"carried_{c}")
+          for c in CHANGEABLE_VOTER_COLUMNS],
     )
-    order = Window.partitionBy("voter_id").orderBy("is_base", "changed_at", "change_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    versions = steps.select(
+
+    in_block = Window.partitionBy("voter_id", "block").orderBy("seq")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    versions = ordered.join(carry, ["voter_id", "block"]).select(
         "voter_id",
-        (F.row_number().over(order) - 1).cast("int").alias("version"),
+        (F.col("rows_before") + F.row_number().over(in_block) - 1).cast("int").alias("version"),
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(order).alias("next_from"),
-        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in CHANGEABLE_VOTER_COLUMNS],
+        F.coalesce(F.lead("changed_at").over(in_block), F.col("next_block_from")).alias("next_from"),
+        "removed_at",
+        *[F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"carried_{c}")).alias(c)
+          for c in CHANGEABLE_VOTER_COLUMNS],
     )
-    ends = versions.join(deletes, "voter_id", "left")
-    is_last = F.col("next_from").isNull() & F.lit(True)
-    deleted = is_last & F.col("deleted_by").isNotNull()
-    return ends.select(
+    is_last = F.col("next_from").isNull()
+    deleted = is_last & F.col("removed_at").isNotNull()
+    return versions.select(
         "voter_id",
         "version",
         "valid_from",
-        F.when(~is_last, F.col("next_from")).when(deleted, F.col("deleted_by.changed_at")).alias("valid_to"),
-        F.coalesce(deleted, F.lit(False)).alias("deleted"),
+        F.when(~is_last, F.col("next_from")).when(deleted, F.col("removed_at")).alias("valid_to"),
+        deleted.alias("deleted"),
         *CHANGEABLE_VOTER_COLUMNS,
     )

@@ -53,3 +53,54 @@ def test_removed_voters_votes_are_reported(spark):
     ch = changes(spark, [(1, "b", "delete", at(12), None, None), (2, "b", "delete", at(13), None, None)])
     got = [(r.voter_id, r.removed_at.hour) for r in roll_ops.votes_from_removed_voters(ledger, roll(spark, ["a", "b"]), ch).collect()]
     assert got == [("b", 12)]
+
+
+def _brute_history(base_rows, change_rows):
+    """Versions computed one voter at a time in plain Python (for comparison)."""
+    by_voter = {}
+    for cid, vid, op, ts, name, email in sorted(set(change_rows), key=lambda r: (r[3], r[0])):
+        if op is not None and vid in base_rows:
+            by_voter.setdefault(vid, []).append((cid, op, ts, name, email))
+    out = []
+    for vid, (name0, email0) in base_rows.items():
+        name, email, start, version = name0, email0, None, 0
+        rows = []
+        for cid, op, ts, new_name, new_email in by_voter.get(vid, []):
+            if op == "delete":
+                rows.append([vid, version, start, ts, True, name, email])
+                break
+            rows.append([vid, version, start, ts, False, name, email])
+            name, email = new_name or name, new_email or email
+            version, start = version + 1, ts
+        else:
+            rows.append([vid, version, start, None, False, name, email])
+        out.extend(tuple(r) for r in rows)
+    return sorted(out, key=lambda r: (r[0], r[1]))
+
+
+def test_history_of_a_busy_voter_is_split_across_blocks(spark):
+    import datetime as dt
+
+    base = roll(spark, ["busy", "calm", "gone"])
+    start = at(6)
+    rows = [(i, "busy", "update", start + dt.timedelta(seconds=i // 3), f"N{i}" if i % 4 else None,
+             f"e{i}" if i % 7 == 0 else None) for i in range(1, 400)]
+    rows += [(1000, "calm", "update", at(9), "Calm 2", None), (1001, "gone", "update", at(8), None, "g@x"),
+             (1002, "gone", "delete", at(10), None, None), (1003, "gone", "update", at(11), "late", None)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = roll_ops.roll_history(base, changes(spark, rows)).select(
+            "voter_id", "version", "valid_from", "valid_to", "deleted", "voter_name", "email").collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    expected = _brute_history({v: (f"Voter {v}", "e") for v in ["busy", "calm", "gone"]}, rows)
+
+    def key(r):
+        return (r[0], r[1], r[2] and r[2].timestamp(), r[3] and r[3].timestamp(), r[4], r[5], r[6])
+
+    assert sorted(map(key, got)) == sorted(map(key, expected))
+    assert max(r.version for r in got if r.voter_id == "busy") == 399
