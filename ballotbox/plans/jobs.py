@@ -48,8 +48,8 @@ def _new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructT
     return rows.join(store.read(spark, path, schema).select(*keys), keys, "left_anti")
 
 
-def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> None:
-    """Store new roll entries, quarantine refused profiles, announce each new voter.
+def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse, announce: bool = True) -> None:
+    """Store new roll entries, quarantine refused profiles, announce each new voter (unless ``announce`` is off).
 
     The flattened profiles feed both the roll and the quarantine, so they are
     kept for the duration of the job and released at its end.
@@ -59,7 +59,8 @@ def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse) ->
         roll, rejected = registry.split_registered(classified, "voter_id", VOTER.fieldNames())
         fresh = _new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]).persist()
         store.append(fresh, wh.table("voters"))
-        _publish(spark, voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
+        if announce:
+            _publish(spark, voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
         fresh.unpersist()
         quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
                                 ["response_id", "result_index"])

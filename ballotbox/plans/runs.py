@@ -48,21 +48,25 @@ def publish_voter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_roll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll maintenance job: register the roll, apply the clerks' changes, write a new snapshot."""
     wh = jobs.Warehouse(new_run_folder(spark, "roll-maintenance"))
-    jobs.register_voters(spark, read_table(spark, data_dir, "voter_profiles"), wh)
+    jobs.register_voters(spark, read_table(spark, data_dir, "voter_profiles"), wh, announce=False)
     snapshot = wh.table("voters_snapshots/after_changes")
     jobs.apply_roll_changes(spark, wh.table("voters"), read_table(spark, data_dir, "roll_changes"), snapshot)
     return spark.read.schema(jobs.VOTER).parquet(snapshot)
 
 
 def _intake_run(spark: SparkSession, data_dir: str) -> intake.IntakePaths:
-    """Register the roll and roster, then run the intake over the ballot stream."""
-    wh = jobs.Warehouse(new_run_folder(spark, "ballot-intake"))
-    jobs.register_voters(spark, read_table(spark, data_dir, "voter_profiles"), wh)
-    jobs.register_candidates(spark, read_table(spark, data_dir, "candidate_profiles"), wh)
-    paths = intake.IntakePaths(wh.root)
-    casts = read_table_stream(spark, data_dir, "ballot_casts")
-    query = intake.start_intake(casts, jobs.stored_roll(spark, wh), jobs.stored_roster(spark, wh), paths)
-    await_all(spark, [query])
+    """Run the intake over the ballot stream against the roll and roster of the profiles.
+
+    The roll is kept in memory (spilling to disk) while the stream runs, so
+    every micro-batch joins against it without recomputing registration.
+    """
+    paths = intake.IntakePaths(new_run_folder(spark, "ballot-intake"))
+    roll = inputs.roll(spark, data_dir).persist()
+    try:
+        casts = read_table_stream(spark, data_dir, "ballot_casts")
+        await_all(spark, [intake.start_intake(casts, roll, inputs.roster(spark, data_dir), paths)])
+    finally:
+        roll.unpersist()
     return paths
 
 
