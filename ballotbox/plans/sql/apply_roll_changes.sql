@@ -1,4 +1,4 @@
--- Reference result of apply_roll_changes, for DuckDB over the input tables as views.
+-- Expected result of apply_roll_changes, for DuckDB over the input tables as views.
 WITH vflat AS (
     SELECT response_id, fetched_at,
            CAST(unnest(range(len(results))) AS INTEGER) AS result_index,

@@ -1,4 +1,4 @@
--- Reference result of compact_voter_feed, for DuckDB over the input tables as views.
+-- Expected result of compact_voter_feed, for DuckDB over the input tables as views.
 WITH fmsg AS (
     SELECT topic_partition, log_offset, log_time, msg_key, msg_value,
            CASE WHEN msg_value IS NULL THEN NULL ELSE decode(msg_value) END AS s

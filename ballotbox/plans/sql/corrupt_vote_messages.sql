@@ -1,4 +1,4 @@
--- Reference result of corrupt_vote_messages, for DuckDB over the input tables as views.
+-- Expected result of corrupt_vote_messages, for DuckDB over the input tables as views.
 WITH vmsg AS (
     SELECT topic_partition, log_offset, log_time, msg_value,
            CASE WHEN msg_value IS NULL THEN NULL ELSE decode(msg_value) END AS s

@@ -1,4 +1,4 @@
--- Reference result of distinct_candidates, for DuckDB over the input tables as views.
+-- Expected result of distinct_candidates, for DuckDB over the input tables as views.
 WITH cflat AS (
     SELECT response_id, fetched_at, party,
            CAST(unnest(range(len(results))) AS INTEGER) AS result_index,

@@ -31,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ballotbox.functions.codec import to_json_value, utf8_key
-from ballotbox.functions.sizing import broadcast_if_small
-from ballotbox.operators import ballots, registry
+from ballotbox.operators import ballots
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
 from ballotbox.sources import store, topics
 from ballotbox.streaming.runner import trigger_options
@@ -53,6 +52,12 @@ REJECT_ROW = T.StructType([
 ])
 
 
+# Voting opens only with at least this many candidates.
+MIN_CANDIDATES = 2
+# The roster is broadcast to every micro-batch when it has at most this many rows.
+MAX_BROADCAST_ROSTER = 100_000
+
+
 @dataclass(frozen=True)
 class IntakePaths:
     """Where one intake deployment keeps its checkpoint, tables and topic."""
@@ -130,9 +135,11 @@ def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: In
     The roster is fixed when the job starts (as the candidates are loaded
     once) and is broadcast to every micro-batch after a size check.
     """
-    registry.require_candidates(roster)
-    roster = broadcast_if_small(roster)
-    store.create_table(casts.sparkSession, paths.ledger, store.with_batch_id(LEDGER_ROW), partition_by=["batch_id"])
+    have = roster.limit(MAX_BROADCAST_ROSTER + 1).count()
+    if have < MIN_CANDIDATES:
+        raise RuntimeError(f"not enough candidates to open voting: {have} < {MIN_CANDIDATES}")
+    if have <= MAX_BROADCAST_ROSTER:
+        roster = F.broadcast(roster)
     return (
         casts.dropDuplicates(["ballot_id"]).writeStream.queryName("intake")
         .option("checkpointLocation", paths.checkpoint)

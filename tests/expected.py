@@ -1,4 +1,4 @@
-"""Comparing a Spark query with its DuckDB reference SQL.
+"""Comparing a Spark query with the DuckDB SQL of its expected result.
 
 Both results are normalised to plain Python values (timestamps as naive UTC,
 floats rounded, nested rows as tuples) and compared as multisets of rows.
@@ -18,11 +18,11 @@ _EPOCH = dt.datetime(1970, 1, 1)
 TABLES = ["voter_profiles", "candidate_profiles", "voter_feed", "ballot_casts", "vote_feed", "roll_changes"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("ballotbox.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     folder = resources.files("ballotbox.plans").joinpath("sql")
     return sorted(p.name.removesuffix(".sql") for p in folder.iterdir() if p.name.endswith(".sql"))
 
