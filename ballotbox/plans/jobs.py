@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotbox.operators import registry, roll as roll_ops, voter_feed
-from ballotbox.schemas import CANDIDATE, TOPIC_MESSAGE, VOTER
+from ballotbox.schemas import CANDIDATE, TOPIC_MESSAGE, VOTE, VOTER
 from ballotbox.sources import store, topics
 
 REJECT_ROW = {
@@ -41,6 +41,21 @@ class Warehouse:
         return f"{self.root}/topics/{name}"
 
 
+ELECTION_TABLES = {"voters": VOTER, "candidates": CANDIDATE, "votes": VOTE}
+
+
+def create_election_tables(spark: SparkSession, wh: Warehouse, database: str | None = None) -> None:
+    """Create the voters, candidates and votes tables where absent (optionally in a catalog database)."""
+    for name, schema in ELECTION_TABLES.items():
+        store.create_table(spark, wh.table(name), schema, catalog_name=f"{database}.{name}" if database else None)
+
+
+def drop_election_tables(spark: SparkSession, database: str) -> None:
+    """Forget the election tables in the catalog; their files stay where they are."""
+    for name in ELECTION_TABLES:
+        store.drop_table(spark, f"{database}.{name}")
+
+
 def _new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """``rows`` whose keys are not yet stored at ``path`` (all of them for a new table)."""
     if not store.exists(spark, path, schema):

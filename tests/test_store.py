@@ -33,3 +33,16 @@ def test_batch_writes_replace_only_their_own_partition(spark, tmp_path):
     assert store.exists(spark, path, spark.read.parquet(path).schema)
     assert not store.exists(spark, str(tmp_path / "missing"), CANDIDATE)
     assert spark.read.parquet(path).where(F.col("batch_id") == 1).count() == 5
+
+
+def test_election_tables_are_created_once(spark, tmp_path):
+    from ballotbox.plans import jobs
+
+    wh = jobs.Warehouse(str(tmp_path / "wh"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS election_test")
+    jobs.create_election_tables(spark, wh, database="election_test")
+    jobs.create_election_tables(spark, wh, database="election_test")
+    assert {t.name for t in spark.catalog.listTables("election_test")} >= {"voters", "candidates", "votes"}
+    assert spark.table("election_test.votes").columns == ["voter_id", "candidate_id", "voting_time", "vote"]
+    jobs.drop_election_tables(spark, "election_test")
+    assert not spark.catalog.tableExists("election_test.voters")

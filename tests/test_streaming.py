@@ -191,3 +191,21 @@ def test_intake_publishes_a_topic_the_tally_reads(spark, tmp_path):
         _rows(recount, "candidate_id", "total_votes") == [("c1", 1), ("c2", 2)]
     positions = intake.vote_topic(spark, intake_paths).select("topic_partition", "log_offset").distinct().count()
     assert positions == 3
+
+
+def test_first_failure_is_surfaced_and_others_stopped(spark, tmp_path):
+    from ballotbox.streaming.runner import await_all
+
+    source = str(tmp_path / "vote_topic")
+    streams.write_batch_file(source, 0, BATCH_1, streams.TOPIC)
+
+    def broken(batch, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    slow = (_topic_stream(spark, source).writeStream.format("noop")
+            .option("checkpointLocation", str(tmp_path / "ck-slow")).trigger(processingTime="1 second").start())
+    bad = (_topic_stream(spark, source).writeStream.foreachBatch(broken)
+           .option("checkpointLocation", str(tmp_path / "ck-bad")).start())
+    with pytest.raises(RuntimeError):
+        await_all(spark, [slow, bad])
+    assert not slow.isActive and not bad.isActive
