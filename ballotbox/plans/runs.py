@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.operators import results
 from ballotbox.plans import inputs, jobs
-from ballotbox.session import new_run_folder
+from ballotbox.session import new_run_folder, streaming_session
 from ballotbox.sources.tables import read_table, read_table_stream
 from ballotbox.streaming import compaction, intake, tally
 from ballotbox.streaming.runner import await_all
@@ -63,8 +63,9 @@ def _intake_run(spark: SparkSession, data_dir: str) -> intake.IntakePaths:
     paths = intake.IntakePaths(new_run_folder(spark, "ballot-intake"))
     roll = inputs.roll(spark, data_dir).persist()
     try:
-        casts = read_table_stream(spark, data_dir, "ballot_casts")
-        await_all(spark, [intake.start_intake(casts, roll, inputs.roster(spark, data_dir), paths)])
+        stream_spark = streaming_session(spark)
+        casts = read_table_stream(stream_spark, data_dir, "ballot_casts")
+        await_all(stream_spark, [intake.start_intake(casts, roll, inputs.roster(spark, data_dir), paths)])
     finally:
         roll.unpersist()
     return paths
@@ -82,8 +83,9 @@ def vote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tally_run(spark: SparkSession, data_dir: str, **which) -> tally.TallyPaths:
     paths = tally.TallyPaths(new_run_folder(spark, "live-tally"))
-    topic = read_table_stream(spark, data_dir, "vote_feed")
-    tally.run_to_end(spark, tally.start_tally(topic, paths, **which))
+    stream_spark = streaming_session(spark)
+    topic = read_table_stream(stream_spark, data_dir, "vote_feed")
+    tally.run_to_end(stream_spark, tally.start_tally(topic, paths, **which))
     return paths
 
 
@@ -95,16 +97,18 @@ def live_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming turnout per voter state; returns the final counts."""
     paths = tally.TallyPaths(new_run_folder(spark, "running-turnout"))
-    topic = read_table_stream(spark, data_dir, "vote_feed")
-    tally.run_to_end(spark, [tally.start_turnout_only(topic, paths)])
+    stream_spark = streaming_session(spark)
+    topic = read_table_stream(stream_spark, data_dir, "vote_feed")
+    tally.run_to_end(stream_spark, [tally.start_turnout_only(topic, paths)])
     return tally.state_totals(spark, paths)
 
 
 def hourly_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming votes per candidate and UTC hour of voting time; returns the final counts."""
     paths = tally.TallyPaths(new_run_folder(spark, "hourly-votes"))
-    topic = read_table_stream(spark, data_dir, "vote_feed")
-    tally.run_to_end(spark, [tally.start_hourly_only(topic, paths)])
+    stream_spark = streaming_session(spark)
+    topic = read_table_stream(stream_spark, data_dir, "vote_feed")
+    tally.run_to_end(stream_spark, [tally.start_hourly_only(topic, paths)])
     return tally.hourly_totals(spark, paths)
 
 
@@ -134,6 +138,7 @@ def results_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_voter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming upsert of the voter topic into the keyed voter table; returns the table."""
     paths = compaction.CompactionPaths(new_run_folder(spark, "compact-voter-feed"))
-    topic = read_table_stream(spark, data_dir, "voter_feed")
-    await_all(spark, [compaction.start_compaction(topic, paths)])
+    stream_spark = streaming_session(spark)
+    topic = read_table_stream(stream_spark, data_dir, "voter_feed")
+    await_all(stream_spark, [compaction.start_compaction(topic, paths)])
     return compaction.compacted_voters(spark, paths)

@@ -41,6 +41,25 @@ def build_session(master: str | None = None, app_name: str = "ballotbox", shuffl
     return builder.getOrCreate()
 
 
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for streaming jobs, sharing ``spark``'s context but not its SQL settings.
+
+    A stateful query fixes its number of state partitions when it first
+    starts, from ``spark.sql.shuffle.partitions``; here it defaults to the
+    cluster's cores rather than the session's setting.  State lives in
+    RocksDB, and micro-batches run only when data arrives: no state here is
+    evicted by event time, so an empty batch would have nothing to do.  The
+    caller's own session is left untouched.
+    """
+    stream_spark = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    stream_spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    stream_spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    stream_spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                          RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
+    return stream_spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
