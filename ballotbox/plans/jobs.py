@@ -64,24 +64,25 @@ def _new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructT
 
 
 def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse, announce: bool = True) -> None:
-    """Store new roll entries, quarantine refused profiles, announce each new voter (unless ``announce`` is off).
+    """Store new roll entries, quarantine refused profiles, announce voters not yet announced.
 
+    Announcing reads the stored roll back and publishes every entry the
+    voter topic does not hold yet, so a run that stopped between storing and
+    announcing is completed by the next one, and nobody is announced twice.
     The flattened profiles feed both the roll and the quarantine, so they are
-    kept for the duration of the job and released at its end.
+    kept for the duration of the job.
     """
     classified = registry.classified_voter_profiles(responses).persist()
     try:
         roll, rejected = registry.split_registered(classified, "voter_id", VOTER.fieldNames())
-        fresh = _new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]).persist()
-        store.append(fresh, wh.table("voters"))
-        if announce:
-            _publish(spark, voter_feed.encode_voter_messages(fresh), wh.topic("voter_topic"))
-        fresh.unpersist()
+        store.append(_new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]), wh.table("voters"))
         quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
                                 ["response_id", "result_index"])
         store.append(quarantined, wh.table("voter_rejects"))
     finally:
         classified.unpersist()
+    if announce:
+        publish_voters(spark, stored_roll(spark, wh), wh)
 
 
 def register_candidates(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> None:

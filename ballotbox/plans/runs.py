@@ -61,11 +61,11 @@ def _intake_run(spark: SparkSession, data_dir: str) -> intake.IntakePaths:
     every micro-batch joins against it without recomputing registration.
     """
     paths = intake.IntakePaths(new_run_folder(spark, "ballot-intake"))
-    roll = inputs.roll(spark, data_dir).persist()
+    stream_spark = streaming_session(spark)
+    roll = inputs.roll(stream_spark, data_dir).persist()
     try:
-        stream_spark = streaming_session(spark)
         casts = read_table_stream(stream_spark, data_dir, "ballot_casts")
-        await_all(stream_spark, [intake.start_intake(casts, roll, inputs.roster(spark, data_dir), paths)])
+        await_all(stream_spark, [intake.start_intake(casts, roll, inputs.roster(stream_spark, data_dir), paths)])
     finally:
         roll.unpersist()
     return paths
