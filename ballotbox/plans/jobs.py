@@ -94,14 +94,12 @@ def register_candidates(spark: SparkSession, responses: DataFrame, wh: Warehouse
     store.append(quarantined, wh.table("candidate_rejects"))
 
 
-def top_up_roster(spark: SparkSession, responses: DataFrame, wh: Warehouse, target: int = 3) -> DataFrame:
-    """Append nominees in fetch order until the roster holds ``target``; returns those added."""
+def top_up_roster(spark: SparkSession, responses: DataFrame, wh: Warehouse, target: int = 3) -> None:
+    """Append nominees in fetch order until the roster holds ``target``; a full roster gains none."""
     path = wh.table("candidates")
     store.create_table(spark, path, CANDIDATE)
     current = store.read(spark, path, CANDIDATE)
-    added = registry.top_up_roster(registry.roster_in_fetch_order(responses), current, target).persist()
-    store.append(added, path)
-    return added
+    store.append(registry.top_up_roster(registry.roster_in_fetch_order(responses), current, target), path)
 
 
 def _publish(spark: SparkSession, messages: DataFrame, topic: str) -> None:
@@ -128,10 +126,12 @@ def apply_roll_changes(spark: SparkSession, roll_path: str, changes: DataFrame,
 
 
 def stored_roll(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The voter roll as stored by registration."""
     return store.read(spark, wh.table("voters"), VOTER)
 
 
 def stored_roster(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The candidate roster as stored by registration or top-up."""
     return store.read(spark, wh.table("candidates"), CANDIDATE)
 
 
@@ -141,6 +141,7 @@ def published(spark: SparkSession, wh: Warehouse, topic: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
+    """Refused profiles of one kind ('voter' or 'candidate') with their reason."""
     key = "voter_id" if kind == "voter" else "candidate_id"
     return store.read(spark, wh.table(f"{kind}_rejects"), REJECT_ROW[key])
 

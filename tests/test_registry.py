@@ -105,3 +105,25 @@ def test_duplicate_groups_use_normalized_names(spark):
     groups = registry.duplicate_registration_groups(registry.voter_roll(resp)).collect()
     assert sorted((g.voter_id, g.group_size, g.first_voter_id) for g in groups) == [("a", 2, "a"), ("b", 2, "a")]
     assert {g.name for g in groups} == {"renée lee"}
+
+
+def test_top_up_job_twice_adds_nothing_the_second_time(spark, tmp_path):
+    from ballotbox.plans import jobs
+
+    resp = candidate_responses(spark, [(i, at(i), 200, "P", [profile(f"c{i}")]) for i in range(1, 6)])
+    wh = jobs.Warehouse(str(tmp_path / "wh"))
+    jobs.top_up_roster(spark, resp, wh, target=3)
+    jobs.top_up_roster(spark, resp, wh, target=3)
+    assert sorted(r.candidate_id for r in jobs.stored_roster(spark, wh).collect()) == ["c1", "c2", "c3"]
+
+
+def test_registration_job_is_idempotent_and_announces_once(spark, tmp_path):
+    from ballotbox.plans import jobs
+
+    resp = voter_responses(spark, [(1, at(1), 200, [profile("a"), profile("b"), profile(None)])])
+    wh = jobs.Warehouse(str(tmp_path / "wh"))
+    jobs.register_voters(spark, resp, wh)
+    jobs.register_voters(spark, resp, wh)
+    assert sorted(r.voter_id for r in jobs.stored_roll(spark, wh).collect()) == ["a", "b"]
+    assert sorted(r.msg_key for r in jobs.published(spark, wh, "voter_topic").collect()) == [b"a", b"b"]
+    assert [r.reason for r in jobs.quarantine(spark, wh, "voter").collect()] == ["null_id"]
