@@ -24,7 +24,8 @@ def _batch_totals(spark, folder):
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    return sorted(rows, key=lambda row: [(value is None, str(value)) for value in row])
 
 
 # Batches of made-up vote messages: (partition, offset, log_time, key, value).
@@ -209,3 +210,34 @@ def test_first_failure_is_surfaced_and_others_stopped(spark, tmp_path):
     with pytest.raises(RuntimeError):
         await_all(spark, [slow, bad])
     assert not slow.isActive and not bad.isActive
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_shuffled_arrival_of_the_real_feed_gives_the_batch_result(spark, sf_small, tmp_path, seed):
+    import random
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_small, "vote_feed.parquet")).cast(streams.TOPIC)
+    rows = list(zip(*[table.column(name).to_pylist() for name in streams.TOPIC.names]))
+    random.Random(seed).shuffle(rows)
+    source = str(tmp_path / "vote_topic")
+    for index in range(5):
+        streams.write_batch_file(source, index, rows[index::5], streams.TOPIC)
+    paths = tally.TallyPaths(str(tmp_path / "run"))
+    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, hourly=True, quarantine=False))
+
+    feed = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(source)
+    counted = vote_feed.counted_votes(vote_feed.countable_votes(vote_feed.decode_vote_feed(feed)))
+    cols = ["candidate_id", "candidate_name", "party_affiliation", "photo_url", "total_votes"]
+    assert _rows(tally.candidate_totals(spark, paths), *cols) == _rows(vote_feed.votes_per_candidate(counted), *cols)
+    assert _rows(tally.state_totals(spark, paths), "state", "total_votes") == \
+        _rows(vote_feed.turnout_by_state(counted), "state", "total_votes")
+    assert _rows(tally.hourly_totals(spark, paths), "window_start", "candidate_id", "votes") == _rows(
+        counted.where("voting_time IS NOT NULL").groupBy(F.window("voting_time", "1 hour")["start"].alias("w"),
+                                                         "candidate_id").agg(F.sum("vote").alias("v")),
+        "w", "candidate_id", "v")
+    assert _rows(tally.counted_votes(spark, paths), "voter_id", "candidate_id", "log_offset") == \
+        _rows(counted, "voter_id", "candidate_id", "log_offset")
+    assert _rows(results.latest_totals(tally.candidate_changelog(spark, paths)), *cols) == \
+        _rows(vote_feed.votes_per_candidate(counted), *cols)
