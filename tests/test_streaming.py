@@ -241,3 +241,22 @@ def test_shuffled_arrival_of_the_real_feed_gives_the_batch_result(spark, sf_smal
         _rows(counted, "voter_id", "candidate_id", "log_offset")
     assert _rows(results.latest_totals(tally.candidate_changelog(spark, paths)), *cols) == \
         _rows(vote_feed.votes_per_candidate(counted), *cols)
+
+
+def test_shuffled_arrival_of_the_real_voter_feed_compacts_like_batch(spark, sf_small, tmp_path):
+    import random
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_small, "voter_feed.parquet")).cast(streams.TOPIC)
+    rows = list(zip(*[table.column(name).to_pylist() for name in streams.TOPIC.names]))
+    random.Random(3).shuffle(rows)
+    source = str(tmp_path / "voter_topic")
+    for index in range(4):
+        streams.write_batch_file(source, index, rows[index::4], streams.TOPIC)
+    paths = compaction.CompactionPaths(str(tmp_path / "run"))
+    tally.run_to_end(spark, [compaction.start_compaction(_topic_stream(spark, source), paths)])
+    feed = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(source)
+    batch = voter_feed.compacted_voters(voter_feed.latest_per_key(voter_feed.voter_upserts(feed)))
+    cols = batch.columns
+    assert _rows(compaction.compacted_voters(spark, paths), *cols) == _rows(batch, *cols)
