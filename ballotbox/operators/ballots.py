@@ -90,18 +90,8 @@ def _valid_pairs(pairs: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFr
     )
 
 
-def admit_first_votes(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
-    """The vote ledger: per voter, the earliest valid ballot (voter_id, candidate_id, voting_time, vote)."""
-    valid = _valid_pairs(_pairs(stamped), roll, roster).where("valid")
-    first = valid.groupBy("voter_id").agg(
-        F.min(F.struct(F.col("first.voting_time").alias("t"), F.col("first.ballot_id").alias("b"), "candidate_id")).alias("w")
-    )
-    return first.select("voter_id", F.col("w.candidate_id").alias("candidate_id"), F.col("w.t").alias("voting_time"),
-                        F.lit(1).alias("vote"))
-
-
 def admitted_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
-    """Ledger rows with the id of the admitted ballot."""
+    """Per voter, the earliest valid ballot: voter_id, candidate_id, voting_time, vote and ballot_id."""
     valid = _valid_pairs(_pairs(stamped), roll, roster).where("valid")
     first = valid.groupBy("voter_id").agg(
         F.min(F.struct(F.col("first.voting_time").alias("t"), F.col("first.ballot_id").alias("b"), "candidate_id")).alias("w")
@@ -110,6 +100,11 @@ def admitted_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) ->
                         F.lit(1).alias("vote"), F.col("w.b").alias("ballot_id"))
 
 
+def admit_first_votes(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
+    """The vote ledger: per voter, the earliest valid ballot (voter_id, candidate_id, voting_time, vote)."""
+    return admitted_ballots(stamped, roll, roster).drop("ballot_id")
+
+
 def rejected_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame, ledger_ballots: DataFrame) -> DataFrame:
     """Every stamped ballot that was not admitted, with its reason.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotbox.functions.ranking import leader_order
 from ballotbox.functions.sizing import row_count_at_most
 from ballotbox.functions.time import hour_start
 from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL
@@ -15,10 +16,6 @@ MAX_RANKED_ROSTER = 1_000_000
 
 
 
-def _leader_key(total: str, cid: str = "candidate_id"):
-    return F.struct(F.col(total).isNull().alias("missing"), (-F.col(total)).alias("neg"), F.col(cid).alias("cid"))
-
-
 def scoreboard(roster: DataFrame, counted: DataFrame) -> DataFrame:
     """Every roster candidate with total, share of the roster's votes and position."""
     if not row_count_at_most(roster, MAX_RANKED_ROSTER):
@@ -63,7 +60,7 @@ def leader_by_hour(counted: DataFrame) -> DataFrame:
         "candidate_id", "running", F.explode(F.sequence("hour", "until", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     per_hour_leader = expanded.groupBy("hour_start").agg(
-        F.min_by(F.struct("candidate_id", "running"), _leader_key("running")).alias("w"),
+        F.min_by(F.struct("candidate_id", "running"), leader_order("running")).alias("w"),
         F.sum("running").cast("long").alias("votes_so_far"),
     )
     return per_hour_leader.select(
@@ -98,7 +95,7 @@ def results_board(roll: DataFrame, roster: DataFrame, totals: DataFrame) -> Data
     single global aggregation, so no join of single-row results is needed.
     """
     leader = F.struct(*[F.col(c) for c in CANDIDATE_GROUP], F.col("total_votes"))
-    empty_leader = F.lit(None).cast(leader_type(totals))
+    empty_leader = F.lit(None).cast(_leader_type(totals))
     parts = (
         roll.select(F.lit(1).alias("v"), F.lit(0).alias("c"), empty_leader.alias("leader"))
         .unionByName(roster.select(F.lit(0).alias("v"), F.lit(1).alias("c"), empty_leader.alias("leader")))
@@ -123,7 +120,7 @@ def results_board(roll: DataFrame, roster: DataFrame, totals: DataFrame) -> Data
     )
 
 
-def leader_type(totals: DataFrame):
+def _leader_type(totals: DataFrame):
     """Type of the leader struct built from a totals frame."""
     return totals.select(F.struct(*[F.col(c) for c in CANDIDATE_GROUP], F.col("total_votes")).alias("s")).schema["s"].dataType
 

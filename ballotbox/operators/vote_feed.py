@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox.functions.codec import is_json_object, message_text, parse_object, to_json_value, utc_time, whole_number
+from ballotbox.functions.ranking import leader_order
 from ballotbox.functions.time import seconds_between
-from ballotbox.schemas import CANDIDATE_GROUP, DECODED_VOTE, NESTED_ADDRESS, VOTE_MESSAGE
+from ballotbox.schemas import CANDIDATE_GROUP, DECODED_VOTE, LOG_POSITION, NESTED_ADDRESS, VOTE_MESSAGE
 
-LOG_POSITION = ["topic_partition", "log_offset", "log_time"]
 
 NULL_VALUE = "null_value"
 EMPTY = "empty"
@@ -148,16 +148,11 @@ def party_totals(counted: DataFrame) -> DataFrame:
     )
 
 
-def _leader_key(total: str = "total_votes"):
-    """Ordering under which the smallest struct is the leader: most votes, then lowest id."""
-    return F.struct(F.col(total).isNull().alias("missing"), (-F.col(total)).alias("neg"), F.col("candidate_id"))
-
-
 def state_leaders(counted: DataFrame) -> DataFrame:
     """Per state: the leading candidate, its total and the state's total vote."""
     per_pair = counted.groupBy("state", "candidate_id").agg(F.sum("vote").cast("long").alias("total_votes"))
     return per_pair.groupBy("state").agg(
-        F.min_by(F.struct("candidate_id", "total_votes"), _leader_key()).alias("w"),
+        F.min_by(F.struct("candidate_id", "total_votes"), leader_order("total_votes")).alias("w"),
         F.sum("total_votes").cast("long").alias("state_votes"),
     ).select("state", F.col("w.candidate_id").alias("candidate_id"), F.col("w.total_votes").alias("total_votes"),
              "state_votes")
@@ -174,8 +169,8 @@ def leader_margin(counted: DataFrame) -> DataFrame:
     top_two = per_candidate.orderBy(F.desc("total_votes"), F.asc("candidate_id")).limit(2)
     pair = top_two.agg(
         F.count(F.lit(1)).alias("n"),
-        F.min_by(F.struct("candidate_id", "total_votes"), _leader_key()).alias("lead"),
-        F.max_by(F.struct("candidate_id", "total_votes"), _leader_key()).alias("runner"),
+        F.min_by(F.struct("candidate_id", "total_votes"), leader_order("total_votes")).alias("lead"),
+        F.max_by(F.struct("candidate_id", "total_votes"), leader_order("total_votes")).alias("runner"),
     ).where(F.col("n") == 2)
     return pair.select(
         F.col("lead.candidate_id").alias("leader_id"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox.functions.codec import iso_date, is_json_object, message_text, parse_object, to_json_value, utf8_key, whole_number
-from ballotbox.schemas import VOTER_COLUMNS, VOTER_MESSAGE
+from ballotbox.schemas import LOG_POSITION, VOTER_COLUMNS, VOTER_MESSAGE
 
-LOG_POSITION = ["topic_partition", "log_offset", "log_time"]
 
 
 def encode_voter_messages(roll: DataFrame) -> DataFrame:

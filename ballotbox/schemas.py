@@ -138,6 +138,9 @@ TOPIC_MESSAGE = _struct(
     ("msg_value", T.BinaryType()),
 )
 
+# Where a message sits in its topic.
+LOG_POSITION = ["topic_partition", "log_offset", "log_time"]
+
 # Message payloads are decoded with every field as a string.  A string field
 # takes the text of whatever JSON value it holds (a number, a nested object),
 # so a type surprise never turns a whole message into a corrupt record; the
