@@ -144,10 +144,14 @@ def _candidate_batch(paths: TallyPaths):
 
 
 def changelog_messages(changed: DataFrame, key: str | None = None) -> DataFrame:
-    """Changed totals as topic messages keyed by their group (JSON values with every field, nulls kept)."""
+    """Changed totals as topic messages keyed by their group (JSON values with every field, nulls kept).
+
+    A batch changes at most one row per candidate, state or hour, so the
+    messages are written as one file rather than one per state partition.
+    """
     value = to_json_value(F.struct(*[F.col(c) for c in changed.columns]))
     key_col = utf8_key(F.col(key)) if key else F.lit(None).cast("binary")
-    return changed.select(key_col.alias("msg_key"), value.alias("msg_value"))
+    return changed.select(key_col.alias("msg_key"), value.alias("msg_value")).coalesce(1)
 
 
 def _turnout_batch(paths: TallyPaths):
