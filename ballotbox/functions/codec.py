@@ -13,7 +13,14 @@ from pyspark.sql import types as T
 
 from ballotbox.schemas import CORRUPT_FIELD
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Parse leniently (a bad record becomes a corrupt-record row, never an error)
+# but only accept standard JSON: no single quotes, no NaN or Infinity.
+_PERMISSIVE = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Text forms of a whole number: an optional sign, digits and an optional
 # fraction of zeros (7, +7, 7.0).
@@ -36,9 +43,13 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _PERMISSIVE)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when ``parse_object`` read a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """True when ``parse_object`` read ``text`` as one well-formed JSON object.
+
+    The parser stops after the first value, so text that continues after the
+    object's closing brace is refused here.
+    """
+    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & text.rlike(r"\}\s*$")
 
 
 def whole_number(text: Column) -> Column:

@@ -36,8 +36,10 @@ COUNTED_ORDER = ["vt_missing", "voting_time", "log_time", "topic_partition", "lo
 
 def parse_vote_messages(feed: DataFrame) -> DataFrame:
     """Topic rows with the parsed message (``m``) and whether it is a JSON object."""
-    parsed = parse_object(message_text(F.col("msg_value")), VOTE_MESSAGE)
-    return feed.select(*LOG_POSITION, "msg_value", parsed.alias("m")).withColumn("is_object", is_json_object(F.col("m")))
+    text = message_text(F.col("msg_value"))
+    return feed.select(*LOG_POSITION, "msg_value", parse_object(text, VOTE_MESSAGE).alias("m"), text.alias("text")).withColumn(
+        "is_object", is_json_object(F.col("m"), F.col("text"))
+    ).drop("text")
 
 
 def _decoded_columns(m):

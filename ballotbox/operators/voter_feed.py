@@ -32,10 +32,10 @@ def _typed_voter_fields(m) -> list:
 
 def parse_voter_messages(feed: DataFrame) -> DataFrame:
     """Topic rows with the parsed message ``m`` and ``is_object``."""
-    parsed = parse_object(message_text(F.col("msg_value")), VOTER_MESSAGE)
-    return feed.select(*LOG_POSITION, "msg_key", "msg_value", parsed.alias("m")).withColumn(
-        "is_object", is_json_object(F.col("m"))
-    )
+    text = message_text(F.col("msg_value"))
+    return feed.select(
+        *LOG_POSITION, "msg_key", "msg_value", parse_object(text, VOTER_MESSAGE).alias("m"), text.alias("text")
+    ).withColumn("is_object", is_json_object(F.col("m"), F.col("text"))).drop("text")
 
 
 def decode_voter_feed(feed: DataFrame) -> DataFrame:

@@ -28,13 +28,18 @@ def test_state_prefers_nested_address_and_falls_back_to_flat(spark):
 
 
 def test_bad_values_are_set_aside_with_reasons(spark):
+    # Made-up malformed messages: truncated, empty, null, an array, missing ids, then text that is not
+    # strict JSON (single quotes, NaN, trailing text) and a valid object with trailing white space.
     values = [b'{"voter_id": "x", "cand', b"", None, b"[1, 2]", vote_value(None, "c"), vote_value("v", None),
-              vote_value("ok", "c")]
+              vote_value("ok", "c"), b"{'voter_id': 'q', 'candidate_id': 'c'}",
+              b'{"voter_id": "n", "candidate_id": "c", "vote": NaN}', vote_value("t", "c") + b" trailing",
+              vote_value("w", "c") + b"\n "]
     feed = topic(spark, [(0, i, at(12), "k", v) for i, v in enumerate(values)])
     reasons = {r.log_offset: r.reason for r in vote_feed.corrupt_vote_messages(feed).collect()}
-    assert reasons == {0: "bad_json", 1: "empty", 2: "null_value", 3: "bad_json", 4: "missing_id", 5: "missing_id"}
+    assert reasons == {0: "bad_json", 1: "empty", 2: "null_value", 3: "bad_json", 4: "missing_id", 5: "missing_id",
+                       7: "bad_json", 8: "bad_json", 9: "bad_json"}
     decoded = {r.log_offset for r in vote_feed.decode_vote_feed(feed).collect()}
-    assert decoded == {4, 5, 6}
+    assert decoded == {4, 5, 6, 10}
 
 
 def test_vote_and_time_typing(spark):
