@@ -10,8 +10,10 @@ from ballotbox.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", app_name="ballotbox-tests", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[4]", app_name="ballotbox-tests", shuffle_partitions=4,
+                            extra_conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
