@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.schemas import DECODED_VOTE
 from ballotbox.sources import store
 
@@ -35,6 +36,10 @@ from ballotbox.sources import store
 COUNTED_ROW = T.StructType([DECODED_VOTE["voter_id"]] + [f for f in DECODED_VOTE.fields if f.name != "voter_id"])
 _FIELDS = [f.name for f in COUNTED_ROW.fields if f.name != "voter_id"]
 
+# Updated voters of one micro-batch are broadcast to the history lookup up to
+# this many; beyond it the lookup is a shuffle join.
+MAX_BROADCAST_UPDATED_VOTERS = 2_000_000
+
 # A signed change of a voter's counted vote.
 CHANGE_ROW = T.StructType(
     [COUNTED_ROW["voter_id"], T.StructField("sign", T.IntegerType(), True)]
@@ -67,12 +72,14 @@ def counted_changes(updated: DataFrame, earlier: DataFrame) -> DataFrame:
     messages in the batch; ``earlier`` the counted rows added by previous
     batches (the latest per voter is the one counted before this batch).
     Voters whose counted row is unchanged (a redelivery, a later message)
-    give no change.  Spark broadcasts the updated voters to the lookup when
-    their measured size allows, and shuffles otherwise.
+    give no change.  The updated voters are broadcast to the history lookup
+    when a bounded count proves them few, so the history is only scanned and
+    filtered; beyond the bound the lookup is a shuffle join.
     """
     now = updated.select("voter_id", F.struct(*[F.col(c) for c in _FIELDS]).alias("now"))
+    voters = broadcast_if_small(now.select("voter_id"), MAX_BROADCAST_UPDATED_VOTERS)
     previous = (
-        earlier.join(now.select("voter_id"), "voter_id", "left_semi")
+        earlier.join(voters, "voter_id", "left_semi")
         .groupBy("voter_id")
         .agg(F.max_by(F.struct(*[F.col(c) for c in _FIELDS]), "batch_id").alias("was"))
     )

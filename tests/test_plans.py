@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotbox.operators import registry
 from ballotbox.plans import ballots, jobs, registry as registry_plans, runs, voters, votes
@@ -69,3 +70,18 @@ def test_batch_plans_stay_in_the_jvm(spark, sf_small, query):
 def test_job_queries_return_written_tables(spark, sf_small):
     text = plan_text(runs.register_voters(spark, sf_small))
     assert "FileScan parquet" in text and "voter_profiles" not in text
+
+
+def test_history_lookup_broadcasts_the_updated_voters(spark):
+    from ballotbox.streaming import counting
+    from tests.builders import at
+
+    updated = spark.createDataFrame([("a", 0, 0, at(9), "c1", "N", "P", "ph", "S", at(9), 1)], counting.COUNTED_ROW)
+    earlier = spark.createDataFrame([], counting.COUNTED_ROW).withColumn("batch_id", F.lit(0).cast("long"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(counting.counted_changes(updated, earlier))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
