@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ballotbox.functions.codec import to_json_value, utf8_key
+from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.operators import ballots
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
 from ballotbox.sources import store, topics
@@ -56,6 +57,8 @@ REJECT_ROW = T.StructType([
 MIN_CANDIDATES = 2
 # The roster is broadcast to every micro-batch when it has at most this many rows.
 MAX_BROADCAST_ROSTER = 100_000
+# A micro-batch's voters are broadcast to the ledger lookup up to this many.
+MAX_BROADCAST_BATCH_VOTERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -105,15 +108,24 @@ def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame, keep_ti
 def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
     def run(casts: DataFrame, batch_id: int) -> None:
         spark = casts.sparkSession
-        admitted_before = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).select("voter_id")
-        stamped = ballots.stamp_ballots(casts)
-        fresh = ballots.admitted_ballots(stamped, roll, roster).join(admitted_before, "voter_id", "left_anti")
-        outcome = ballots.rejected_ballots(stamped, roll, roster, fresh).unionByName(fresh.select(
-            "ballot_id", "voter_id", "candidate_id", "voting_time", F.lit(None).cast("string").alias("reason"),
-        ))
-        # The batch's outcome is written once; everything else is derived from
-        # what was written, so later writes cannot change it.
-        store.write_batch(outcome, paths.outcomes, batch_id)
+        stamped = ballots.stamp_ballots(casts).persist()
+        candidates = ballots.admitted_ballots(stamped, roll, roster).persist()
+        try:
+            # Voters admitted by earlier batches: the ledger is filtered by this
+            # batch's voters (broadcast when few), so it is scanned, not shuffled.
+            voters = broadcast_if_small(candidates.select("voter_id"), MAX_BROADCAST_BATCH_VOTERS)
+            already = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).select("voter_id").join(
+                voters, "voter_id", "left_semi")
+            fresh = candidates.join(already, "voter_id", "left_anti")
+            outcome = ballots.rejected_ballots(stamped, roll, roster, fresh).unionByName(fresh.select(
+                "ballot_id", "voter_id", "candidate_id", "voting_time", F.lit(None).cast("string").alias("reason"),
+            ))
+            # The batch's outcome is written once; everything else is derived
+            # from what was written, so later writes cannot change it.
+            store.write_batch(outcome, paths.outcomes, batch_id)
+        finally:
+            candidates.unpersist()
+            stamped.unpersist()
         written = spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.outcomes).where(
             F.col("batch_id") == batch_id
         )
