@@ -85,3 +85,9 @@ def test_history_lookup_broadcasts_the_updated_voters(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_as_of_bound_reaches_the_changes_scan(spark, sf_small):
+    text = plan_text(voters.roll_as_of(spark, sf_small))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "roll_changes" in line]
+    assert scans and "LessThanOrEqual(changed_at" in scans[0] and "In(op" in scans[0]
