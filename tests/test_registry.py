@@ -127,3 +127,11 @@ def test_registration_job_is_idempotent_and_announces_once(spark, tmp_path):
     assert sorted(r.voter_id for r in jobs.stored_roll(spark, wh).collect()) == ["a", "b"]
     assert sorted(r.msg_key for r in jobs.published(spark, wh, "voter_topic").collect()) == [b"a", b"b"]
     assert [r.reason for r in jobs.quarantine(spark, wh, "voter").collect()] == ["null_id"]
+
+
+def test_top_up_skips_nominees_already_on_the_roster(spark):
+    resp = candidate_responses(spark, [(i, at(i), 200, "P", [profile(f"c{i}")]) for i in range(1, 6)])
+    nominees = registry.roster_in_fetch_order(resp)
+    current = roster(spark, ["c1", "c3"])
+    added = [r.candidate_id for r in registry.top_up_roster(nominees, current, target=4).collect()]
+    assert added == ["c2", "c4"]
