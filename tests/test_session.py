@@ -22,3 +22,11 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
     assert first != second
     assert first.startswith(root) and second.startswith(root)
     assert os.path.isdir(first.removeprefix("file:"))
+
+
+def test_single_file_json_feeds_are_spread_over_the_cores(spark, sf_small):
+    from ballotbox.sources.tables import read_table
+
+    cores = spark.sparkContext.defaultParallelism
+    assert read_table(spark, sf_small, "vote_feed").rdd.getNumPartitions() >= min(cores, 2)
+    assert read_table(spark, sf_small, "ballot_casts").rdd.getNumPartitions() == 1
