@@ -23,6 +23,7 @@ PARSE_HEAVY = {"vote_feed", "voter_feed"}
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where input table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

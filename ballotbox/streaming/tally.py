@@ -227,10 +227,12 @@ def start_tally(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None
 
 
 def start_turnout_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Start only the per-state turnout query."""
     return _start(topic, "turnout", paths, _turnout_batch(paths), trigger or trigger_options())
 
 
 def start_hourly_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Start only the per-hour, per-candidate query."""
     return _start(topic, "hourly", paths, _hourly_batch(paths), trigger or trigger_options())
 
 

@@ -27,6 +27,7 @@ MEASURES = [
 
 
 def snapshot_schema(group_schema: T.StructType) -> T.StructType:
+    """Schema of a totals snapshot: the group columns plus the kept measures."""
     return T.StructType(list(group_schema.fields) + [T.StructField(n, t, True) for n, t in MEASURES])
 
 
