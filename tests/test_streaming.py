@@ -260,3 +260,16 @@ def test_shuffled_arrival_of_the_real_voter_feed_compacts_like_batch(spark, sf_s
     batch = voter_feed.compacted_voters(voter_feed.latest_per_key(voter_feed.voter_upserts(feed)))
     cols = batch.columns
     assert _rows(compaction.compacted_voters(spark, paths), *cols) == _rows(batch, *cols)
+
+
+def test_streaming_count_combines_before_the_shuffle(spark, tmp_path, capsys):
+    source = str(tmp_path / "vote_topic")
+    streams.write_batch_file(source, 0, BATCH_1 + BATCH_2, streams.TOPIC)
+    paths = tally.TallyPaths(str(tmp_path / "run"))
+    (query,) = tally.start_tally(_topic_stream(spark, source), paths, turnout=False, quarantine=False)
+    tally.run_to_end(spark, [query])
+    capsys.readouterr()
+    query.explain()
+    text = capsys.readouterr().out
+    assert "StateStoreSave" in text
+    assert "partial_min" in text.split("Exchange hashpartitioning(voter_id")[1]
