@@ -24,7 +24,7 @@ from ballotbox.llm.tables import read_documents
 from ballotbox.llm.words import covered_words, hash_windows, hash_words
 
 # Labelled documents that the model is trained on, at most.
-MAX_TRAINING_DOCUMENTS = 3000
+MAX_TRAINING_DOCUMENTS = 2000
 
 # Texts with fewer words, or with a larger percentage of words in repeated windows, fail.
 MIN_WORDS = 50
@@ -39,7 +39,7 @@ SYMBOLS = b"#*$%&|<>"
 SPACE, LOWER, UPPER, DIGIT, SYMBOL, SHOUT, OTHER = range(7)
 
 # Lines per training sequence; longer documents are cut into several.
-SEQUENCE_LINES = 40
+SEQUENCE_LINES = 12
 
 RULE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double"
 
@@ -86,8 +86,8 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train_chain(documents: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.2,
-                penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def train_chain(documents: list[tuple[np.ndarray, int]], steps: int = 200, rate: float = 0.5,
+                penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Fit line weights (features x 2) and transitions (2 x 2) by gradient ascent on the likelihood.
 
     ``documents`` holds the line features of each document and its label.
