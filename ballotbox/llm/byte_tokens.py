@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 
 # Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED_PRETOKENS = 400_000
+REMEMBERED_PRETOKENS = 200_000
 
 # Texts whose pre-tokens a task holds in memory at the same time.
 TEXTS_AT_ONCE = 200
@@ -91,9 +91,9 @@ def serialize_model(tokens: list[bytes]) -> bytes:
 class ByteTokenizer:
     """Encodes and decodes single texts with a serialized model."""
 
-    def __init__(self, model: bytes, split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(split_pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
         self.token_bytes = [as_bytes(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size() - 1)]
         self.known: dict[str, bytes] = {}
 
@@ -117,36 +117,46 @@ class ByteTokenizer:
 
 
 class ByteTokens:
-    """Column functions for one rank file: ``encode(text)`` gives ids, ``decode(ids)`` gives bytes.
+    """Column functions for one rank file.
+
+    ``encode(text)`` gives ids, ``decode(ids)`` gives bytes, and
+    ``round_trip(text)`` gives the ids and what they decode to, by one pass
+    through Python.
 
     The file is read where the session runs; its model (about 1 MB) is
     broadcast, and each task builds one tokenizer from it.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, rank_file: str):
         model = spark.sparkContext.broadcast(serialize_model(read_ranks(rank_file)))
 
+        def encode_batch(tokenizer: ByteTokenizer, texts: pd.Series) -> list[np.ndarray]:
+            texts = texts.fillna("")
+            groups = (texts[start:start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
+            return list(chain.from_iterable(map(tokenizer.encode, groups)))
+
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer = ByteTokenizer(model.value, split_pattern)
+            tokenizer = ByteTokenizer(model.value)
             for texts in batches:
-                texts = texts.fillna("")
-                groups = (texts[start:start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
-                yield pd.Series(list(chain.from_iterable(map(tokenizer.encode, groups))), dtype=object)
+                yield pd.Series(encode_batch(tokenizer, texts), dtype=object)
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer = ByteTokenizer(model.value, split_pattern)
+            tokenizer = ByteTokenizer(model.value)
             for lists in batches:
                 yield pd.Series([b"" if ids is None else tokenizer.decode(ids) for ids in lists], dtype=object)
 
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column) -> Column:
-        return self._encode(text)
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            tokenizer = ByteTokenizer(model.value)
+            for texts in batches:
+                ids = encode_batch(tokenizer, texts)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(tokenizer.decode, ids), dtype=object)})
 
-    def decode(self, ids: Column) -> Column:
-        return self._decode(ids)
+        self.encode: Callable[[Column], Column] = encode
+        self.decode: Callable[[Column], Column] = decode
+        self.round_trip: Callable[[Column], Column] = round_trip
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -161,10 +171,10 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
     the environment variable TOKENIZER_DIR names.
     """
     tokens = ByteTokens(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = read_documents(spark, data_dir).select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+    encoded = read_documents(spark, data_dir).select("doc_id", tokens.round_trip("text").alias("t"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
