@@ -36,10 +36,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 
 # Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED_PRETOKENS = 200_000
+REMEMBERED_PRETOKENS = 150_000
 
 # Texts whose pre-tokens a task holds in memory at the same time.
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 100
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -130,28 +130,28 @@ class ByteTokens:
     def __init__(self, spark: SparkSession, rank_file: str):
         model = spark.sparkContext.broadcast(serialize_model(read_ranks(rank_file)))
 
-        def encode_batch(tokenizer: ByteTokenizer, texts: pd.Series) -> list[np.ndarray]:
-            texts = texts.fillna("")
-            groups = (texts[start:start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
-            return list(chain.from_iterable(map(tokenizer.encode, groups)))
+        def slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    yield batch.iloc[start:start + TEXTS_AT_ONCE]
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             tokenizer = ByteTokenizer(model.value)
-            for texts in batches:
-                yield pd.Series(encode_batch(tokenizer, texts), dtype=object)
+            for texts in slices(batches):
+                yield pd.Series(tokenizer.encode(texts.fillna("")), dtype=object)
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             tokenizer = ByteTokenizer(model.value)
-            for lists in batches:
+            for lists in slices(batches):
                 yield pd.Series([b"" if ids is None else tokenizer.decode(ids) for ids in lists], dtype=object)
 
         @F.pandas_udf("ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             tokenizer = ByteTokenizer(model.value)
-            for texts in batches:
-                ids = encode_batch(tokenizer, texts)
+            for texts in slices(batches):
+                ids = tokenizer.encode(texts.fillna(""))
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(tokenizer.decode, ids), dtype=object)})
 
         self.encode: Callable[[Column], Column] = encode
