@@ -34,14 +34,14 @@ from ballotbox.llm.words import covered_words, hash_windows, hash_words, split_w
 MIN_WORDS = 13
 
 # Suffixes per group, about: 16 bytes each while a group is sorted.
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 1_000_000
 
 # Prefixes of 1 to MAX_PREFIX words are counted in so many bins each.
 MAX_PREFIX = 4
 PREFIX_BINS = 4096
 
 # Suffixes that a task looks through for repeats of its own before it sends them.
-SUFFIXES_AT_ONCE = 2_000_000
+SUFFIXES_AT_ONCE = 1_000_000
 
 
 def _bins(hashes: np.ndarray, length: int, count: int) -> np.ndarray:
