@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.llm.components import connected_components
 from ballotbox.llm.tables import read_documents, stored
-from ballotbox.llm.words import hash_windows, hash_words, split_words
+from ballotbox.llm.words import hash_windows, hash_words, in_slices, split_words
 
 # Part of all shingles, by hash, in which rarity is counted; a few more are taken of short texts.
 COUNTED_PART = 0.2
@@ -61,7 +61,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     @F.pandas_udf("n_shingles long, node long, misses int, part array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: set[int] = set()
-        for texts in batches:
+        for texts in in_slices(batches):
             rows = []
             for text in texts:
                 shingles = shingle_set(text, size)
@@ -137,9 +137,10 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     that links lead to, the document's own included.
     """
     @F.pandas_udf("node long, shingles array<long>")
-    def whole_set(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, size) for text in texts]
-        return pd.DataFrame({"node": [set_key(shingles) for shingles in sets], "shingles": [s.view(np.int64) for s in sets]})
+    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_slices(batches):
+            sets = [shingle_set(text, size) for text in texts]
+            yield pd.DataFrame({"node": [set_key(shingles) for shingles in sets], "shingles": [s.view(np.int64) for s in sets]})
 
     def link(region: pd.DataFrame) -> pd.DataFrame:
         nodes = region["node"].to_numpy()

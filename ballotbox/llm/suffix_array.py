@@ -38,7 +38,6 @@ ANCHOR_WORDS = 12
 # Suffixes before it in the sorted order that each one is compared with.
 NEIGHBOURS = 8
 
-SUFFIX = "doc_id long, place int, n_left int, n_right int, follows binary, precedes binary"
 MATCH = "doc_id long, start int, end int, other_id long"
 
 
@@ -80,16 +79,23 @@ def compare_neighbours(suffixes: list[tuple], done: int, min_words: int) -> list
 
     The first ``done`` suffixes have already been compared with each other.
     """
-    matches = []
+    spans: dict[int, tuple] = {}
+
+    def extend(at: int, left: int, right: int, other_id: int) -> None:
+        # All matches of a suffix hold its own position, so together they are one span.
+        start, end, smallest = spans.get(at, (left, right, other_id))
+        spans[at] = (max(start, left), max(end, right), min(smallest, other_id))
+
     for at in range(max(done, 1), len(suffixes)):
-        doc_id, place, follows, precedes = suffixes[at]
-        for other_id, other_place, other_follows, other_precedes in suffixes[max(0, at - NEIGHBOURS):at]:
+        doc_id, _, follows, precedes = suffixes[at]
+        for near in range(max(0, at - NEIGHBOURS), at):
+            other_id, _, other_follows, other_precedes = suffixes[near]
             if doc_id != other_id:
                 right, left = _common(follows, other_follows), _common(precedes, other_precedes)
                 if left + right >= min_words:
-                    matches.append((doc_id, place - left, place + right, other_id))
-                    matches.append((other_id, other_place - left, other_place + right, doc_id))
-    return matches
+                    extend(at, left, right, other_id)
+                    extend(near, left, right, doc_id)
+    return [(suffixes[at][0], suffixes[at][1] - left, suffixes[at][1] + right, other) for at, (left, right, other) in spans.items()]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

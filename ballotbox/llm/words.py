@@ -6,7 +6,10 @@ U+0009 to U+000D, which is how ``bytes.split`` cuts UTF-8 text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -16,6 +19,17 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+# Texts whose results a task holds before it hands them on.
+TEXTS_AT_ONCE = 200
+
+
+def in_slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Cut batches of texts into smaller ones, so that results need little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start:start + TEXTS_AT_ONCE]
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The words of ``text`` as UTF-8; null and blank texts have none."""
     return text.encode("utf-8").split() if text else []
