@@ -46,10 +46,11 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 def is_json_object(parsed: Column, text: Column) -> Column:
     """True when ``parse_object`` read ``text`` as one well-formed JSON object.
 
-    The parser stops after the first value, so text that continues after the
-    object's closing brace is refused here.
+    The parser stops after the first value.  Text that goes on after it is no
+    valid array of one element, and is refused here.
     """
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & text.rlike(r"\}\s*$")
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & (F.coalesce(elements, F.lit(0)) == 1)
 
 
 def whole_number(text: Column) -> Column:

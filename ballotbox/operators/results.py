@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox.functions.ranking import leader_order
-from ballotbox.functions.sizing import row_count_at_most
 from ballotbox.functions.time import hour_start
 from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL
 
-# A roster is ranked in one window partition; rosters beyond this many
-# candidates are refused rather than funnelled into a single task.
-MAX_RANKED_ROSTER = 1_000_000
-
-
 
 def scoreboard(roster: DataFrame, counted: DataFrame) -> DataFrame:
-    """Every roster candidate with total, share of the roster's votes and position."""
-    if not row_count_at_most(roster, MAX_RANKED_ROSTER):
-        raise ValueError(f"roster larger than {MAX_RANKED_ROSTER} candidates")
+    """Every roster candidate with total, share of the roster's votes and position.
+
+    Only distinct totals are ranked as a whole; candidates are numbered among
+    those with the same total.
+    """
     per_candidate = counted.groupBy("candidate_id").agg(F.sum("vote").cast("long").alias("votes"))
     board = roster.select("candidate_id", "candidate_name", "party_affiliation").join(
         per_candidate, "candidate_id", "left"
     ).withColumn("total_votes", F.coalesce("votes", F.lit(0)).cast("long"))
-    everyone = Window.partitionBy()
-    ranked = Window.orderBy(F.desc("total_votes"), F.asc("candidate_id"))
-    all_votes = F.sum("total_votes").over(everyone)
-    return board.select(
+    higher = Window.orderBy(F.desc("total_votes")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = board.groupBy("total_votes").agg(F.count("*").alias("n")).select(
+        "total_votes",
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("ahead"),
+        F.sum(F.col("total_votes") * F.col("n")).over(Window.partitionBy()).alias("all_votes"),
+    )
+    among_equals = F.row_number().over(Window.partitionBy("total_votes").orderBy("candidate_id"))
+    share = F.when(F.col("all_votes") == 0, F.lit(0.0)).otherwise(F.col("total_votes") / F.col("all_votes"))
+    return board.withColumn("place", among_equals).join(levels, "total_votes").select(
         "candidate_id",
         "candidate_name",
         "party_affiliation",
         "total_votes",
-        F.when(all_votes == 0, F.lit(0.0)).otherwise(F.col("total_votes") / all_votes).cast("double").alias("share"),
-        F.row_number().over(ranked).cast("int").alias("position"),
+        share.cast("double").alias("share"),
+        (F.col("ahead") + F.col("place")).cast("int").alias("position"),
     )
 
 
@@ -49,7 +50,7 @@ def leader_by_hour(counted: DataFrame) -> DataFrame:
     timed = counted.where(F.col("voting_time").isNotNull()).withColumn("hour", hour_start(F.col("voting_time")))
     per_hour = timed.groupBy("candidate_id", "hour").agg(F.sum("vote").cast("long").alias("votes"))
     by_candidate = Window.partitionBy("candidate_id").orderBy("hour")
-    last_hour = F.max("hour").over(Window.partitionBy())
+    last_hour = timed.select(F.max("hour")).scalar()
     spans = per_hour.select(
         "candidate_id",
         "hour",
@@ -71,21 +72,21 @@ def leader_by_hour(counted: DataFrame) -> DataFrame:
 def latest_totals(changelog: DataFrame) -> DataFrame:
     """One current row per candidate id from a changelog with repeats and reordering.
 
-    While every counted vote weighs 1 totals only grow, so the highest total
-    is the current one.  When the changelog carries ``batch_id`` the row of
-    the latest batch wins first: a message arriving late with an earlier
-    voting time can move a voter's vote to another candidate, and a total
-    sent as null marks a candidate left without counted votes.
+    A candidate may have several groups, such as two party values.  Of each
+    group the row of the latest batch counts, where the changelog carries
+    ``batch_id``: a late message can move a voter's vote to another candidate,
+    and a total sent as null marks a group left without counted votes.  The
+    candidate's current row is then the group with the highest total.
     """
     rows = changelog.where(F.col("candidate_id").isNotNull())
     fields = CANDIDATE_TOTAL.fieldNames()
-    if "batch_id" not in changelog.columns:
-        rows = rows.where(F.col("total_votes").isNotNull())
-        order = F.struct(F.col("total_votes"))
-    else:
-        order = F.struct(F.col("batch_id"), F.col("total_votes").isNotNull(), F.col("total_votes"))
-    best = rows.groupBy("candidate_id").agg(F.max_by(F.struct(*[F.col(c) for c in fields]), order).alias("r"))
-    return best.select(*[F.col("r")[c].alias(c) for c in fields]).where(F.col("total_votes").isNotNull())
+    if "batch_id" in changelog.columns:
+        newest = F.struct(F.col("batch_id"), F.col("total_votes").isNotNull(), F.col("total_votes"))
+        rows = rows.groupBy(*CANDIDATE_GROUP).agg(F.max_by(F.struct("total_votes"), newest).alias("r")).select(
+            *CANDIDATE_GROUP, "r.total_votes")
+    best = rows.where(F.col("total_votes").isNotNull()).groupBy("candidate_id").agg(
+        F.max_by(F.struct(*fields), "total_votes").alias("r"))
+    return best.select(*[F.col("r")[c].alias(c) for c in fields])
 
 
 def results_board(roll: DataFrame, roster: DataFrame, totals: DataFrame) -> DataFrame:

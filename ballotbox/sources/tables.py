@@ -46,14 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read input table ``name`` as a stream of the files in ``data_dir``.
 
-    The file source watches a folder, so the table is selected inside it by
-    file name.  Each new file becomes part of a later micro-batch.
+    The table may be one file or a folder of part files.  A stream has to be
+    given a folder or a pattern, so the path is written as a pattern that only
+    the table itself matches.  Each new file becomes part of a later micro-batch.
     """
-    reader = (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

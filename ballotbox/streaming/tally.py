@@ -271,8 +271,11 @@ def counted_votes(spark: SparkSession, paths: TallyPaths, query: str = "tally")
 
 def candidate_changelog(spark: SparkSession, paths: TallyPaths) -> DataFrame:
     """Every changelog message of candidate totals, decoded, with its batch id."""
-    raw = spark.read.schema(store.with_batch_id(T.StructType([
+    schema = store.with_batch_id(T.StructType([
         T.StructField("msg_key", T.BinaryType(), True), T.StructField("msg_value", T.BinaryType(), True)
-    ]))).parquet(paths.candidate_changelog)
+    ]))
+    # A topic without countable votes has no changelog yet.
+    written = store.exists(spark, paths.candidate_changelog, schema)
+    raw = store.read(spark, paths.candidate_changelog, schema) if written else spark.createDataFrame([], schema)
     parsed = F.from_json(F.col("msg_value").cast("string"), CANDIDATE_TOTAL)
     return raw.select(parsed.alias("m"), "batch_id").select("m.*", "batch_id")
