@@ -81,6 +81,11 @@ def test_near_copies_of_a_line_are_dropped(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).isEmpty()
 
 
+def test_lines_of_line_separators_are_told_apart(spark):
+    made = spark.createDataFrame([(1, "\u0085"), (2, "\u2028"), (3, "\u2028")], "doc_id long, text string")
+    assert [(r.doc_id, r.first_doc_id) for r in line_dedup.repeated_lines(made).collect()] == [(3, 2)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
