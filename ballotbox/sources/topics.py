@@ -47,11 +47,13 @@ def read_folder_topic(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
-# Offsets of a folder topic: the batch id in the high bits, Spark's row id
-# below them.  Spark's row id is the write task's partition index shifted by
-# 33 bits plus the row's position, so offsets stay unique while one batch is
-# written by fewer than 128 tasks.
-OFFSET_BITS_PER_BATCH = 40
+# Offsets of a folder topic, from the high bits down: batch id (20 bits), write
+# task (17 bits) and position among the task's rows (26 bits).
+OFFSET_TASK_BITS = 17
+OFFSET_ROW_BITS = 26
+
+# Spark's row id holds the task above this many bits of position.
+ROW_ID_POSITION_BITS = 33
 
 
 def as_topic_log(messages: DataFrame, batch_id: int, log_time: Column, partitions: int = 12) -> DataFrame:
@@ -60,11 +62,12 @@ def as_topic_log(messages: DataFrame, batch_id: int, log_time: Column, partition
     ``log_time`` should be deterministic (a column of the data) so that a
     replayed batch writes the same rows again.
     """
-    return messages.select(
+    task = F.shiftright("row_id", ROW_ID_POSITION_BITS)
+    position = F.col("row_id").bitwiseAND(F.lit((1 << ROW_ID_POSITION_BITS) - 1))
+    first = F.lit(batch_id).cast("long") * F.lit(1 << (OFFSET_TASK_BITS + OFFSET_ROW_BITS))
+    return messages.withColumn("row_id", F.monotonically_increasing_id()).select(
         F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("topic_partition"),
-        (F.lit(batch_id).cast("long") * F.lit(1 << OFFSET_BITS_PER_BATCH) + F.monotonically_increasing_id()).alias(
-            "log_offset"
-        ),
+        (first + task * F.lit(1 << OFFSET_ROW_BITS).cast("long") + position).alias("log_offset"),
         log_time.alias("log_time"),
         "msg_key",
         "msg_value",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ballotbox.schemas import CANDIDATE
-from ballotbox.sources import store
+from ballotbox.sources import store, topics
 from tests.builders import roster
 
 
@@ -46,3 +46,9 @@ def test_election_tables_are_created_once(spark, tmp_path):
     assert spark.table("election_test.votes").columns == ["voter_id", "candidate_id", "voting_time", "vote"]
     jobs.drop_election_tables(spark, "election_test")
     assert not spark.catalog.tableExists("election_test.voters")
+
+
+def test_offsets_differ_between_batches_of_many_tasks(spark):
+    messages = spark.range(0, 600, 1, 200).selectExpr("CAST(id AS STRING) AS msg_key", "'{}' AS msg_value")
+    logs = [topics.as_topic_log(messages, batch, F.current_timestamp()) for batch in (0, 1, 2)]
+    assert logs[0].union(logs[1]).union(logs[2]).select("log_offset").distinct().count() == 1800
