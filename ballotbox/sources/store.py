@@ -61,6 +61,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """``write_batch`` for readers that stream ``path``: a batch that is there already is left alone.
+
+    Rewriting it would give its rows new files, which a stream reads as new
+    rows.  A partition appears at ``path`` only once all of it is written,
+    provided that the store renames folders in one step.
+    """
+    try:
+        there = df.sparkSession.read.schema("batch_id long").parquet(path).where(F.col("batch_id") == batch_id)
+        if not there.isEmpty():
+            return
+    except AnalysisException:
+        pass  # nothing was published yet
+    write_batch(df, path, batch_id)
+
+
 def next_batch_id(spark: SparkSession, path: str) -> int:
     """One more than the highest ``batch_id`` partition at ``path`` (0 for a new table)."""
     try:

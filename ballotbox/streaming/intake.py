@@ -135,7 +135,7 @@ def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
         store.write_batch(admitted, paths.ledger, batch_id)
         published = topics.as_topic_log(vote_messages(admitted, roll, roster, keep_time=True), batch_id,
                                         F.col("voting_time"))
-        store.write_batch(published, paths.vote_topic, batch_id)
+        store.publish_batch(published, paths.vote_topic, batch_id)
 
     return run
 

@@ -136,7 +136,7 @@ def _candidate_batch(paths: TallyPaths):
                 *group_names,
                 F.when(F.col("counted") > 0, totals.total_of()).cast("long").alias("total_votes"),
             )
-            store.write_batch(changelog_messages(changed, "candidate_id"), paths.candidate_changelog, batch_id)
+            store.publish_batch(changelog_messages(changed, "candidate_id"), paths.candidate_changelog, batch_id)
         finally:
             folded.unpersist()
 
@@ -167,7 +167,7 @@ def _turnout_batch(paths: TallyPaths):
         try:
             totals.write_fold(folded, ["state"], paths.state_totals, batch_id)
             changed = folded.where("changed").select("state", F.col("counted").alias("total_votes"))
-            store.write_batch(changelog_messages(changed, "state"), paths.turnout_changelog, batch_id)
+            store.publish_batch(changelog_messages(changed, "state"), paths.turnout_changelog, batch_id)
         finally:
             folded.unpersist()
 

@@ -52,3 +52,20 @@ def test_offsets_differ_between_batches_of_many_tasks(spark):
     messages = spark.range(0, 600, 1, 200).selectExpr("CAST(id AS STRING) AS msg_key", "'{}' AS msg_value")
     logs = [topics.as_topic_log(messages, batch, F.current_timestamp()) for batch in (0, 1, 2)]
     assert logs[0].union(logs[1]).union(logs[2]).select("log_offset").distinct().count() == 1800
+
+
+def test_stream_readers_get_a_replayed_batch_once(spark, tmp_path):
+    path = str(tmp_path / "topic")
+
+    def rows_read() -> int:
+        stream = spark.readStream.schema("id long, batch_id long").parquet(path)
+        query = stream.writeStream.option("checkpointLocation", str(tmp_path / "reader")).trigger(availableNow=True).format(
+            "parquet").start(str(tmp_path / "read"))
+        query.awaitTermination()
+        return spark.read.parquet(str(tmp_path / "read")).count()
+
+    store.publish_batch(spark.range(10), path, 0)
+    assert rows_read() == 10
+    store.publish_batch(spark.range(10), path, 0)
+    store.publish_batch(spark.range(5), path, 1)
+    assert rows_read() == 15
