@@ -81,6 +81,14 @@ def test_near_copies_of_a_line_are_dropped(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).isEmpty()
 
 
+def test_near_copies_are_found_among_lines_with_a_common_start(spark):
+    start = _text(40, 30)
+    lines = [f"{start} {_text(100 + i, 12)}" for i in range(40)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(100 + i, line + " again") for i, line in enumerate(lines)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in found} == {100 + i: i for i in range(40)}
+
+
 def test_lines_of_line_separators_are_told_apart(spark):
     made = spark.createDataFrame([(1, "\u0085"), (2, "\u2028"), (3, "\u2028")], "doc_id long, text string")
     assert [(r.doc_id, r.first_doc_id) for r in line_dedup.repeated_lines(made).collect()] == [(3, 2)]
