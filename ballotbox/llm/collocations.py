@@ -8,10 +8,10 @@ to and above a pivot word, and the equal ones are split again by the next
 word.  The size of an equal part is a count.  A part with fewer rows than a
 phrase needs is abandoned at once.
 
-Most suffixes never travel.  A phrase cannot be frequent if one of its word
-pairs is rare, so suffixes end before the first rare pair.  Pairs are counted
-in a table of fixed size, in which several pairs may share a slot: sharing
-keeps suffixes that are not needed, and never loses one that is.  Equal
+Most suffixes never travel.  A phrase cannot be frequent if a pair or triple of
+words in it is rare, so suffixes end before the first rare one.  Pairs and
+triples are counted in a table of fixed size, in which several may share a
+slot: sharing keeps suffixes that are not needed, and never loses one that is.  Equal
 suffixes of a task are sent as one row with their number, so a passage or a
 word pair that fills much of the corpus is no larger than any other.
 
@@ -41,9 +41,9 @@ NO_LANGUAGE = "und"
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _STOPS, bytes(range(97, 123)) + b"." * len(_STOPS))
 
-# Slots of the pair table, and the slots that travel in one row.  A larger
-# corpus wants more slots: with too few, rare pairs pass and more rows travel.
-PAIR_SLOTS = 1 << 24
+# Slots of the table of pairs and triples, and the slots that travel in one row.
+# A larger corpus wants more slots: with too few, more rows travel than need to.
+GROUP_SLOTS = 1 << 24
 SLOTS_A_ROW = 1 << 12
 
 # Text that a task splits into words at a time, and distinct strings that it counts before it sends them on.
@@ -84,14 +84,18 @@ def _words(texts: list[bytes]) -> list[bytes]:
     return b".".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
 
 
-def _pair_slots(lang: str, words: list[bytes], hashes: _Hashes) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word with its successor, and whether the two stand in one piece."""
+def _group_slots(lang: str, words: list[bytes], hashes: _Hashes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For pairs, then for triples of words: the slot of the group at each word, and whether it lies in one piece."""
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    inside = codes != np.uint64(xxhash.xxh3_64_intdigest(b"."))
-    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] + seed) * np.uint64(0xFF51AFD7ED558CCD)
-    slots = (mixed >> np.uint64(64 - (PAIR_SLOTS.bit_length() - 1))).astype(np.int64)
-    return slots, inside[:-1] & inside[1:]
+    inside = one = codes != np.uint64(xxhash.xxh3_64_intdigest(b"."))
+    mixed = codes + np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    groups = []
+    for further in (1, 2):
+        mixed = (mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[further:]) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed ^= mixed >> np.uint64(32)
+        inside = inside[:-1] & one[further:]
+        groups.append(((mixed & np.uint64(GROUP_SLOTS - 1)).astype(np.int64), inside))
+    return groups
 
 
 def _string_rows(lang: str, counts: Counter) -> pa.RecordBatch:
@@ -103,9 +107,9 @@ def _string_rows(lang: str, counts: Counter) -> pa.RecordBatch:
     )
 
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Word counts, and at the end the pair table with counts up to ``least``."""
-    words_of, hashes, pairs = defaultdict(Counter), _Hashes(), np.zeros(PAIR_SLOTS, np.int32)
+def _count_words_and_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Word counts, and at the end the table of pairs and triples with counts up to ``least``."""
+    words_of, hashes, groups = defaultdict(Counter), _Hashes(), np.zeros(GROUP_SLOTS, np.int32)
 
     def word_rows(lang: str) -> pa.RecordBatch:
         rows = _string_rows(lang, words_of.pop(lang))
@@ -113,8 +117,8 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Ite
             "first_slot", pa.nulls(len(rows), pa.int64()))
 
     for lang, words in _runs(batches):
-        slots, inside = _pair_slots(lang, words, hashes)
-        np.add.at(pairs, slots[inside], 1)
+        for slots, inside in _group_slots(lang, words, hashes):
+            np.add.at(groups, slots[inside], 1)
         counts = words_of[lang]
         counts.update(words)
         counts.pop(b".", None)
@@ -122,7 +126,7 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Ite
             yield word_rows(lang)
     for lang in list(words_of):
         yield word_rows(lang)
-    table = np.minimum(pairs, least).astype(np.min_scalar_type(least)).reshape(-1, SLOTS_A_ROW)
+    table = np.minimum(groups, least).astype(np.min_scalar_type(least)).reshape(-1, SLOTS_A_ROW)
     used = np.flatnonzero(table.any(axis=1))
     for some in np.array_split(used, max(1, len(used) // 512)):
         yield pa.RecordBatch.from_arrays(
@@ -133,7 +137,7 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Ite
 
 
 def _frequent_slots(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Add up the pair tables of all tasks; one bit per slot says whether it reaches ``least``."""
+    """Add up the tables of all tasks; one bit per slot says whether it reaches ``least``."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for first, slots in zip(batch.column("first_slot").to_pylist(), batch.column("slots").to_pylist()):
@@ -146,16 +150,16 @@ def _frequent_slots(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[p
 
 
 def _count_suffixes(batches: Iterator[pa.RecordBatch], frequent_bits) -> Iterator[pa.RecordBatch]:
-    """Suffixes of two words and more, each cut off before its first rare pair, with their number."""
+    """Suffixes of two words and more, each cut off before its first rare pair or triple, with their number."""
     frequent = np.unpackbits(np.frombuffer(frequent_bits.value, np.uint8)).view(bool)
     suffixes, hashes = defaultdict(Counter), _Hashes()
     for lang, words in _runs(batches):
-        slots, inside = _pair_slots(lang, words, hashes)
-        follows = frequent[slots] & inside
-        length, unbroken, ahead = np.ones(len(follows), np.int64), follows, np.pad(follows, (0, LONGEST))
-        for step in range(1, LONGEST):
+        pairs, triples = (frequent[slots] & inside for slots, inside in _group_slots(lang, words, hashes))
+        triples = np.pad(triples, (0, LONGEST))
+        length, unbroken = np.ones(len(pairs), np.int64), pairs
+        for step in range(LONGEST - 1):
             length += unbroken
-            unbroken = unbroken & ahead[step:step + len(follows)]
+            unbroken = unbroken & triples[step:step + len(pairs)]
         starts = np.flatnonzero(length > 1)
         ends = starts + length[starts]
         counts = suffixes[lang]
@@ -244,14 +248,14 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT) -> tuple[DataFrame
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     counted = stored(texts.mapInArrow(
-        partial(_count_words_and_pairs, least=least),
+        partial(_count_words_and_groups, least=least),
         "lang string, string string, count long, slots binary, first_slot long",
     ), "collocations-words")
     words = counted.where("slots IS NULL").groupBy("lang", "string").agg(F.sum("count").alias("f"))
     totals = counted.where("slots IS NULL").groupBy("lang").agg(F.sum("count").alias("n"))
 
     tables = counted.where("slots IS NOT NULL").select("first_slot", "slots").repartition("first_slot")
-    bits = bytearray(PAIR_SLOTS // 8)
+    bits = bytearray(GROUP_SLOTS // 8)
     for row in tables.mapInArrow(partial(_frequent_slots, least=least), "first_slot long, bits binary").toLocalIterator():
         bits[row.first_slot // 8:row.first_slot // 8 + len(row.bits)] = row.bits
     frequent_bits = spark.sparkContext.broadcast(bytes(bits))
