@@ -1,26 +1,21 @@
 """Decoding and encoding of JSON message values.
 
-Messages are UTF-8 JSON objects.  Decoding uses ``from_json`` with an
-all-string schema and a corrupt-record field: a value is a JSON object when
-the parse gives a row and the corrupt-record field stays null.  Typed values
+Messages are UTF-8 JSON objects.  Decoding uses ``from_json`` with a schema of
+strings, so one odd field never poisons the rest of a message; typed values
 (dates, times, whole numbers) are then derived from the field text with
-``try_*`` functions, so one odd field never poisons the rest of a message.
+``try_*`` functions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotbox.schemas import CORRUPT_FIELD
+# Bad text becomes null, never an error, and only standard JSON is accepted: no
+# single quotes, no NaN or Infinity.
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Parse leniently (a bad record becomes a corrupt-record row, never an error)
-# but only accept standard JSON: no single quotes, no NaN or Infinity.
-_PERMISSIVE = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Field of the element that has to follow a message directly.
+_END = "end_of_message"
 
 # Text forms of a whole number: an optional sign, digits and an optional
 # fraction of zeros (7, +7, 7.0).
@@ -38,19 +33,19 @@ def message_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into ``schema``; ``schema`` must hold the corrupt-record field."""
-    return F.from_json(text, schema, _PERMISSIVE)
+def with_message(rows: DataFrame, text: Column, fields: list[str]) -> DataFrame:
+    """``rows`` with the message in ``text`` as struct ``m`` of string ``fields``, null unless it is one JSON object.
 
-
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """True when ``parse_object`` read ``text`` as one well-formed JSON object.
-
-    The parser stops after the first value.  Text that goes on after it is no
-    valid array of one element, and is refused here.
+    A parser stops after the first value, whatever follows it.  So the text is
+    read as the first element of an array in which a known element comes next:
+    text that ends the array early, or holds more than one value, is refused.
+    Each message is parsed once; the generator keeps later filters from
+    repeating the parse.
     """
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & (F.coalesce(elements, F.lit(0)) == 1)
+    element = T.StructType([T.StructField(name, T.StringType()) for name in [*fields, _END]])
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(element), _STRICT_JSON)
+    one_object = F.filter(F.array(elements), lambda e: (F.size(e) == 2) & e[0].isNotNull() & e[1][_END].eqNullSafe("1"))
+    return rows.select("*", F.explode_outer(one_object).alias("m")).withColumn("m", F.get("m", F.lit(0)))
 
 
 def whole_number(text: Column) -> Column:

@@ -18,11 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.functions.codec import is_json_object, message_text, parse_object, to_json_value, utc_time, whole_number
+from ballotbox.functions.codec import message_text, to_json_value, utc_time, whole_number, with_message
 from ballotbox.functions.ranking import leader_order
 from ballotbox.functions.time import seconds_between
-from ballotbox.schemas import CANDIDATE_GROUP, DECODED_VOTE, LOG_POSITION, NESTED_ADDRESS, VOTE_MESSAGE
-
+from ballotbox.schemas import CANDIDATE_GROUP, DECODED_VOTE, LOG_POSITION
 
 NULL_VALUE = "null_value"
 EMPTY = "empty"
@@ -34,16 +33,18 @@ MISSING_ID = "missing_id"
 COUNTED_ORDER = ["vt_missing", "voting_time", "log_time", "topic_partition", "log_offset"]
 
 
+# The message fields that a count needs; ``address`` is the text of a nested object.
+_READ_FIELDS = ["voter_id", "candidate_id", "candidate_name", "party_affiliation", "photo_url", "address_state", "address",
+                "voting_time", "vote"]
+
+
 def parse_vote_messages(feed: DataFrame) -> DataFrame:
-    """Topic rows with the parsed message (``m``) and whether it is a JSON object."""
-    text = message_text(F.col("msg_value"))
-    return feed.select(*LOG_POSITION, "msg_value", parse_object(text, VOTE_MESSAGE).alias("m"), text.alias("text")).withColumn(
-        "is_object", is_json_object(F.col("m"), F.col("text"))
-    ).drop("text")
+    """Topic rows with the parsed message ``m``, null unless it is a JSON object."""
+    return with_message(feed.select(*LOG_POSITION, "msg_value"), message_text(F.col("msg_value")), _READ_FIELDS)
 
 
 def _decoded_columns(m):
-    nested_state = parse_object(m["address"], NESTED_ADDRESS)["state"]
+    nested_state = F.get_json_object(m["address"], "$.state")
     raw_vote = m["vote"]
     return [
         m["voter_id"].alias("voter_id"),
@@ -59,7 +60,7 @@ def _decoded_columns(m):
 
 def decode_vote_feed(feed: DataFrame) -> DataFrame:
     """One typed row per vote message that is a JSON object (redeliveries included)."""
-    parsed = parse_vote_messages(feed).where("is_object")
+    parsed = parse_vote_messages(feed).where("m IS NOT NULL")
     return parsed.select(*LOG_POSITION, *_decoded_columns(F.col("m")))
 
 
@@ -69,7 +70,7 @@ def corrupt_vote_messages(feed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit(NULL_VALUE))
         .when(F.length("msg_value") == 0, F.lit(EMPTY))
-        .when(~F.col("is_object"), F.lit(BAD_JSON))
+        .when(F.col("m").isNull(), F.lit(BAD_JSON))
         .when(F.col("m.voter_id").isNull() | F.col("m.candidate_id").isNull(), F.lit(MISSING_ID))
     )
     return parsed.select(*LOG_POSITION, reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.functions.codec import iso_date, is_json_object, message_text, parse_object, to_json_value, utf8_key, whole_number
-from ballotbox.schemas import LOG_POSITION, VOTER_COLUMNS, VOTER_MESSAGE
-
+from ballotbox.functions.codec import iso_date, message_text, to_json_value, utf8_key, whole_number, with_message
+from ballotbox.schemas import LOG_POSITION, VOTER_COLUMNS
 
 
 def encode_voter_messages(roll: DataFrame) -> DataFrame:
@@ -31,16 +30,13 @@ def _typed_voter_fields(m) -> list:
 
 
 def parse_voter_messages(feed: DataFrame) -> DataFrame:
-    """Topic rows with the parsed message ``m`` and ``is_object``."""
-    text = message_text(F.col("msg_value"))
-    return feed.select(
-        *LOG_POSITION, "msg_key", "msg_value", parse_object(text, VOTER_MESSAGE).alias("m"), text.alias("text")
-    ).withColumn("is_object", is_json_object(F.col("m"), F.col("text"))).drop("text")
+    """Topic rows with the parsed message ``m``, null unless it is a JSON object."""
+    return with_message(feed.select(*LOG_POSITION, "msg_key", "msg_value"), message_text(F.col("msg_value")), VOTER_COLUMNS)
 
 
 def decode_voter_feed(feed: DataFrame) -> DataFrame:
     """One row per voter message that is a JSON object with a voter id."""
-    parsed = parse_voter_messages(feed).where(F.col("is_object") & F.col("m.voter_id").isNotNull())
+    parsed = parse_voter_messages(feed).where("m.voter_id IS NOT NULL")
     return parsed.select(*LOG_POSITION, *_typed_voter_fields(F.col("m")))
 
 
@@ -52,7 +48,7 @@ def voter_upserts(feed: DataFrame) -> DataFrame:
     """
     parsed = parse_voter_messages(feed).where(F.col("msg_key").isNotNull())
     deleted = F.col("msg_value").isNull()
-    usable = deleted | (F.col("is_object") & F.col("m.voter_id").isNotNull())
+    usable = deleted | F.col("m.voter_id").isNotNull()
     fields = [c for c in _typed_voter_fields(F.col("m"))][1:]
     return parsed.where(usable).select(
         "msg_key", "log_time", "log_offset", deleted.alias("deleted"), *fields

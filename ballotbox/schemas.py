@@ -17,10 +17,11 @@ def _struct(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-# One fetched person profile, as returned by the person-profile service.
-PROFILE = _struct(
+# The fields that registration takes from a fetched person profile.  Profiles
+# hold more; what is not listed here is not read.
+VOTER_PROFILE = _struct(
     ("gender", S),
-    ("name", _struct(("title", S), ("first", S), ("last", S))),
+    ("name", _struct(("first", S), ("last", S))),
     (
         "location",
         _struct(
@@ -29,24 +30,29 @@ PROFILE = _struct(
             ("state", S),
             ("country", S),
             ("postcode", S),
-            ("timezone", _struct(("offset", S), ("description", S))),
         ),
     ),
     ("email", S),
-    ("login", _struct(("uuid", S), ("username", S), ("sha256", S))),
-    ("dob", _struct(("date", S), ("age", I))),
+    ("login", _struct(("uuid", S), ("username", S))),
+    ("dob", _struct(("date", S))),
     ("registered", _struct(("age", I))),
     ("phone", S),
-    ("picture", _struct(("large", S), ("medium", S), ("thumbnail", S))),
+    ("picture", _struct(("large", S))),
     ("nat", S),
 )
+NOMINEE_PROFILE = _struct(
+    ("name", _struct(("first", S), ("last", S))),
+    ("location", _struct(("timezone", _struct(("description", S))))),
+    ("login", _struct(("uuid", S), ("sha256", S))),
+    ("picture", _struct(("large", S))),
+)
 
 # One response of the profile service (voter fetches).
 VOTER_PROFILE_RESPONSE = _struct(
     ("response_id", L),
     ("fetched_at", TS),
     ("status_code", I),
-    ("results", T.ArrayType(PROFILE, True)),
+    ("results", T.ArrayType(VOTER_PROFILE, True)),
 )
 
 # One response for a nominee, with the party the nominee stands for.
@@ -55,7 +61,7 @@ CANDIDATE_PROFILE_RESPONSE = _struct(
     ("fetched_at", TS),
     ("status_code", I),
     ("party", S),
-    ("results", T.ArrayType(PROFILE, True)),
+    ("results", T.ArrayType(NOMINEE_PROFILE, True)),
 )
 
 # The voter roll.
@@ -141,28 +147,6 @@ TOPIC_MESSAGE = _struct(
 # Where a message sits in its topic.
 LOG_POSITION = ["topic_partition", "log_offset", "log_time"]
 
-# Message payloads are decoded with every field as a string.  A string field
-# takes the text of whatever JSON value it holds (a number, a nested object),
-# so a type surprise never turns a whole message into a corrupt record; the
-# typed values are derived from the text afterwards.
-CORRUPT_FIELD = "_corrupt_record"
-
-VOTER_MESSAGE = _struct(*[(name, S) for name in VOTER_COLUMNS], (CORRUPT_FIELD, S))
-
-VOTE_MESSAGE = _struct(
-    *[(name, S) for name in VOTER_COLUMNS],
-    *[(name, S) for name in CANDIDATE_COLUMNS],
-    ("voting_time", S),
-    ("vote", S),
-    ("address", S),
-    ("biography", S),
-    ("campaign_platform", S),
-    (CORRUPT_FIELD, S),
-)
-
-# The nested address shape some vote messages carry.
-NESTED_ADDRESS = _struct(("street", S), ("city", S), ("state", S), ("country", S), ("postcode", S), (CORRUPT_FIELD, S))
-
 # A vote message after decoding (what the tally counts).
 DECODED_VOTE = _struct(
     ("topic_partition", I),
@@ -187,5 +171,3 @@ CANDIDATE_TOTAL = _struct(
     ("total_votes", L),
 )
 CANDIDATE_GROUP = ["candidate_id", "candidate_name", "party_affiliation", "photo_url"]
-
-STATE_TOTAL = _struct(("state", S), ("total_votes", L))

@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from ballotbox.functions.codec import is_json_object, parse_object
+from ballotbox.functions.codec import with_message
 from ballotbox.operators.results import latest_totals
 from ballotbox.plans import runs
-from ballotbox.schemas import CANDIDATE_TOTAL, VOTE_MESSAGE
+from ballotbox.schemas import CANDIDATE_TOTAL
 
 
 def _folder_copy(spark, source: str, target: str, tables: list[str], empty: tuple[str, ...] = ()) -> str:
@@ -43,8 +43,9 @@ def test_highest_current_group_is_the_candidates_total(spark):
 
 def test_only_one_json_object_is_an_object(spark):
     # Message texts made up for this test.
-    texts = ['{"vote": 1}', '{"vote": 1}{"vote": 2}', '{"vote": 1}}', '{"vote": 1}, {"vote": 2}', ' {"vote": 1} ', "[]", ""]
+    texts = ['{"vote": 1}', '{"vote": 1}{"vote": 2}', '{"vote": 1}}', '{"vote": 1}, {"vote": 2}', ' {"vote": 1} ', "[]", "",
+             '{"vote": 1}]', '{"vote": 1}] trash', '[{"vote": 1}]', "5", "null", '{"vote": 1},', None, '{"vote": [1, {"a": "]"}]}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    parsed = rows.withColumn("m", parse_object(F.col("t"), VOTE_MESSAGE))
-    found = parsed.select(is_json_object(F.col("m"), F.col("t"))).collect()
-    assert [bool(r[0]) for r in found] == [True, False, False, False, True, False, False]
+    found = {r.t: r.vote for r in with_message(rows, F.col("t"), ["vote"]).select("t", "m.vote").collect()}
+    assert {t for t, vote in found.items() if vote} == {'{"vote": 1}', ' {"vote": 1} ', '{"vote": [1, {"a": "]"}]}'}
+    assert len(found) == len(texts)
