@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotbox.functions.skew import spread_join
 from ballotbox.functions.time import whole_second
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
 
@@ -51,7 +52,7 @@ def _roster_ids(roster: DataFrame) -> DataFrame:
 def validate_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
     """Stamped ballots with ``reason`` null when valid, else why they are refused."""
     voters = roll.select("voter_id", F.lit(True).alias("voter_known"))
-    joined = stamped.join(voters, "voter_id", "left").join(_roster_ids(roster), "candidate_id", "left")
+    joined = spread_join(stamped, voters, "voter_id", "ballot_id", "left").join(_roster_ids(roster), "candidate_id", "left")
     reason = F.when(F.col("voter_known").isNull(), F.lit(UNKNOWN_VOTER)).when(
         F.col("candidate_known").isNull(), F.lit(UNKNOWN_CANDIDATE)
     )
@@ -60,7 +61,7 @@ def validate_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) ->
 
 def enrich_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> DataFrame:
     """Every ballot of a registered voter for a registered candidate, with both records."""
-    joined = stamped.join(roll, "voter_id", "inner").join(roster.select(*CANDIDATE_COLUMNS), "candidate_id", "inner")
+    joined = spread_join(stamped, roll, "voter_id", "ballot_id").join(roster.select(*CANDIDATE_COLUMNS), "candidate_id", "inner")
     return joined.select(
         "ballot_id", *VOTER_COLUMNS, *CANDIDATE_COLUMNS, "voting_time", F.lit(1).alias("vote")
     )
@@ -73,6 +74,12 @@ def orphan_ballots(stamped: DataFrame, roll: DataFrame, roster: DataFrame) -> Da
     )
 
 
+def first_valid_ballots(checked: DataFrame) -> DataFrame:
+    """Per voter, the earliest of the ballots that :func:`validate_ballots` found valid: voter_id and ballot_id."""
+    first = F.min(F.struct("voting_time", "ballot_id"))
+    return checked.where("reason IS NULL").groupBy("voter_id").agg(first["ballot_id"].alias("ballot_id"))
+
+
 def _pairs(stamped: DataFrame) -> DataFrame:
     """Ballots reduced per (voter, candidate): count, first ballot, time range."""
     return stamped.groupBy("voter_id", "candidate_id").agg(

@@ -81,47 +81,55 @@ def vote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.published_votes(spark, _intake_run(spark, data_dir))
 
 
-def _tally_run(spark: SparkSession, data_dir: str, **which) -> tally.TallyPaths:
+def intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming intake; returns every ballot that it refused, with the reason."""
+    return intake.rejects(spark, _intake_run(spark, data_dir))
+
+
+def _tally_run(spark: SparkSession, data_dir: str, outputs: list[tally.Totals], quarantine: bool = False) -> tally.TallyPaths:
+    """Tally the vote topic to its end, keeping the given totals."""
     paths = tally.TallyPaths(new_run_folder(spark, "live-tally"))
     stream_spark = streaming_session(spark)
     topic = read_table_stream(stream_spark, data_dir, "vote_feed")
-    tally.run_to_end(stream_spark, tally.start_tally(topic, paths, **which))
+    tally.run_to_end(stream_spark, tally.start_tally(topic, paths, outputs=outputs, quarantine=quarantine))
     return paths
 
 
 def live_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming tally with turnout and quarantine alongside; returns the final candidate totals."""
-    return tally.candidate_totals(spark, _tally_run(spark, data_dir))
+    paths = _tally_run(spark, data_dir, [tally.BY_CANDIDATE, tally.BY_STATE], quarantine=True)
+    return tally.current_totals(spark, paths, tally.BY_CANDIDATE)
 
 
 def running_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming turnout per voter state; returns the final counts."""
-    paths = tally.TallyPaths(new_run_folder(spark, "running-turnout"))
-    stream_spark = streaming_session(spark)
-    topic = read_table_stream(stream_spark, data_dir, "vote_feed")
-    tally.run_to_end(stream_spark, [tally.start_turnout_only(topic, paths)])
-    return tally.state_totals(spark, paths)
+    return tally.current_totals(spark, _tally_run(spark, data_dir, [tally.BY_STATE]), tally.BY_STATE)
+
+
+def running_turnout_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update-mode changelog of votes per state, one row per changed count per batch."""
+    changes = tally.changelog(spark, _tally_run(spark, data_dir, [tally.BY_STATE]), tally.BY_STATE)
+    return changes.select("batch_id", "state", "total_votes")
 
 
 def hourly_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming votes per candidate and UTC hour of voting time; returns the final counts."""
-    paths = tally.TallyPaths(new_run_folder(spark, "hourly-votes"))
-    stream_spark = streaming_session(spark)
-    topic = read_table_stream(stream_spark, data_dir, "vote_feed")
-    tally.run_to_end(stream_spark, [tally.start_hourly_only(topic, paths)])
-    return tally.hourly_totals(spark, paths)
+    return tally.current_totals(spark, _tally_run(spark, data_dir, [tally.BY_HOUR]), tally.BY_HOUR, "votes")
 
 
 def counted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming deduplication of the vote topic; returns the counted message per voter."""
-    paths = _tally_run(spark, data_dir, turnout=False, quarantine=False)
-    return tally.counted_votes(spark, paths)
+    return tally.counted_votes(spark, _tally_run(spark, data_dir, []))
+
+
+def counted_vote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes that came into the count or left it, per micro-batch of the vote topic."""
+    return tally.counted_vote_changes(spark, _tally_run(spark, data_dir, []))
 
 
 def tally_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update-mode changelog of candidate totals, one row per changed total per batch."""
-    paths = _tally_run(spark, data_dir, turnout=False, quarantine=False)
-    return tally.candidate_changelog(spark, paths)
+    return tally.changelog(spark, _tally_run(spark, data_dir, [tally.BY_CANDIDATE]), tally.BY_CANDIDATE)
 
 
 def latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:

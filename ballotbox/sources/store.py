@@ -50,13 +50,17 @@ def append(df: DataFrame, path: str) -> None:
     df.sparkSession.catalog.refreshByPath(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into partition ``batch_id`` of ``path``, idempotently."""
+def write_batch(df: DataFrame, path: str, batch_id: int, within: list[str] | None = None) -> None:
+    """Write one micro-batch's rows into partition ``batch_id`` of ``path``, idempotently.
+
+    Columns in ``within`` divide the table first, so each of their values has
+    its own ``batch_id`` partitions.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*(within or []), "batch_id")
         .parquet(path)
     )
 
@@ -77,6 +81,12 @@ def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_batch(df, path, batch_id)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def next_batch_id(spark: SparkSession, path: str) -> int:
     """One more than the highest ``batch_id`` partition at ``path`` (0 for a new table)."""
     try:
@@ -92,6 +102,14 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch wrote; none if it wrote nothing."""
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def with_batch_id(schema: T.StructType) -> T.StructType:
     """``schema`` plus the ``batch_id`` partition column."""
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])

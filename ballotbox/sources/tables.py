@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox import schemas
+from ballotbox.sources.topics import FILES_A_BATCH
 
 # Input table name -> schema it is read with.
 INPUT_SCHEMAS = {
@@ -43,15 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Read input table ``name`` as a stream of the files in ``data_dir``.
 
     The table may be one file or a folder of part files.  A stream has to be
     given a folder or a pattern, so the path is written as a pattern that only
-    the table itself matches.  Each new file becomes part of a later micro-batch.
+    the table itself matches.  A micro-batch takes up to ``files_a_batch`` new files.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", str(files_a_batch))
     path = table_path(data_dir, name)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

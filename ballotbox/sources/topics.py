@@ -1,5 +1,10 @@
 """Topics: Kafka when configured, otherwise a folder of Parquet message files.
 
+Jobs publish through a :data:`Sink`, a function of a topic's name, keyed
+messages and the batch that they belong to.  After a stop a batch may be
+published again: a folder keeps its first attempt, a broker keeps both, and
+every reader here counts a repeated message once.
+
 Both forms expose the same columns (``topic_partition``, ``log_offset``,
 ``log_time``, ``msg_key``, ``msg_value``), so decoders and jobs do not care
 which one they read.  A folder topic is what tests and offline replays use;
@@ -9,10 +14,20 @@ replay of that batch replaces only its own partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.schemas import TOPIC_MESSAGE
+from ballotbox.sources import store
+
+Sink = Callable[[str, DataFrame, int], None]
+
+# Messages and files that one micro-batch takes at most, so that a job's first
+# start on a long topic proceeds in steps.
+MESSAGES_A_BATCH = 50_000_000
+FILES_A_BATCH = 1_000
 
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
@@ -34,6 +49,7 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", str(MESSAGES_A_BATCH))
         .load()
     )
     return from_kafka_columns(raw)
@@ -41,7 +57,7 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
 
 def read_folder_topic(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read every message published to a folder topic (its ``batch_id`` partitions included)."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFilesPerTrigger", str(FILES_A_BATCH)) if streaming else spark.read
     return reader.schema(TOPIC_MESSAGE).option("recursiveFileLookup", "true").parquet(folder).select(
         *TOPIC_MESSAGE.fieldNames()
     )
@@ -83,3 +99,23 @@ def write_kafka_batch(messages: DataFrame, bootstrap_servers: str, topic: str) -
         .option("topic", topic)
         .save()
     )
+
+
+class FolderSink:
+    """Publishes into folder topics; ``folder_of`` gives the folder of a topic."""
+
+    def __init__(self, folder_of: Callable[[str], str]):
+        self.folder_of = folder_of
+
+    def __call__(self, topic: str, messages: DataFrame, batch_id: int) -> None:
+        store.publish_batch(messages, self.folder_of(topic), batch_id)
+
+
+class KafkaSink:
+    """Publishes to a Kafka broker (needs the Kafka connector)."""
+
+    def __init__(self, bootstrap_servers: str):
+        self.bootstrap_servers = bootstrap_servers
+
+    def __call__(self, topic: str, messages: DataFrame, batch_id: int) -> None:
+        write_kafka_batch(messages, self.bootstrap_servers, topic)

@@ -3,11 +3,10 @@
 The latest message per key (by log time, then offset) is a streaming
 ``max`` aggregation, so Spark's state store keeps one row per voter and the
 aggregation is combined map-side before the shuffle.  In update mode every
-micro-batch hands the keys it changed to ``foreachBatch``, which writes them
-into the batch's own partition of the upsert table; a deletion (a null
-value) is kept as a tombstone so an older message arriving later cannot
-bring the voter back.  Readers take, per key, the row of the highest batch
-id and drop tombstones.
+micro-batch hands the keys it changed to ``foreachBatch``, which upserts them
+into a :class:`ballotbox.sources.keyed.KeyedTable`: one row per key, of which
+only the touched buckets are written.  A deletion (a null value) keeps its row
+as a tombstone, so an older message arriving later cannot bring the voter back.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotbox.operators import voter_feed
 from ballotbox.schemas import VOTER
-from ballotbox.sources import store
+from ballotbox.sources.keyed import KeyedTable
 from ballotbox.streaming.runner import trigger_options
 
 UPSERT_ROW = T.StructType(
@@ -48,9 +47,20 @@ class CompactionPaths:
         return f"{self.root}/tables/voters_by_key"
 
 
-def _write_changed(paths: CompactionPaths):
+def voters_by_key(paths: CompactionPaths) -> KeyedTable:
+    """The table of the latest message per key, deletions included."""
+    return KeyedTable(paths.upserts, UPSERT_ROW, "msg_key")
+
+
+def _upsert(paths: CompactionPaths):
+    table = voters_by_key(paths)
+    fields = [name for name in UPSERT_ROW.fieldNames() if name != "msg_key"]
+
+    def newest(new, old):
+        return [F.when(new.isNotNull(), new[name]).otherwise(old[name]).alias(name) for name in fields]
+
     def run(changed: DataFrame, batch_id: int) -> None:
-        store.write_batch(changed.select(*UPSERT_ROW.fieldNames()), paths.upserts, batch_id)
+        table.upsert(changed.select(*UPSERT_ROW.fieldNames()), batch_id, newest)
 
     return run
 
@@ -62,15 +72,12 @@ def start_compaction(topic: DataFrame, paths: CompactionPaths, trigger: dict | N
         latest.writeStream.queryName("compaction")
         .outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_write_changed(paths))
+        .foreachBatch(_upsert(paths))
         .trigger(**(trigger or trigger_options()))
         .start()
     )
 
 
 def compacted_voters(spark: SparkSession, paths: CompactionPaths) -> DataFrame:
-    """The keyed voter table: the newest version per key, without deleted keys."""
-    rows = spark.read.schema(store.with_batch_id(UPSERT_ROW)).parquet(paths.upserts)
-    payload = [c for c in UPSERT_ROW.fieldNames() if c != "msg_key"]
-    newest = rows.groupBy("msg_key").agg(F.max_by(F.struct(*payload), F.struct("log_time", "log_offset")).alias("r"))
-    return voter_feed.compacted_voters(newest.select("msg_key", *[F.col("r")[c].alias(c) for c in payload]))
+    """The keyed voter table: one row per key, without deleted keys."""
+    return voter_feed.compacted_voters(voters_by_key(paths).current(spark))

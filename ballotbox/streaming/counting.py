@@ -1,4 +1,4 @@
-"""The counted vote of every voter, kept as streaming state, and its changes.
+"""The counted vote of every voter, and the signed changes of counted votes.
 
 Per voter id one message counts: the earliest voting time (missing times
 last), then the earliest log time, then the lowest partition and offset.
@@ -9,16 +9,14 @@ the shuffle and kept in the state store, so a voter id that fills a tenth of
 the topic costs one state row.
 
 In a stream a message with an earlier voting time can arrive after another
-message of the same voter has been counted, so a voter's counted message can
-change.  Each micro-batch therefore turns the voters it updated into signed
-change rows: ``sign = -1`` for the message no longer counted (looked up in
-the query's counted history, written by earlier batches) and ``sign = +1``
-for the one counted now.  Summing ``sign * vote`` over the changes of any
-group (candidate, state, hour) gives exact running totals whatever the batch
-boundaries, redeliveries or lateness.  The changes are written to the
-query's changes table (one partition per batch), which is also the counted
-history: it is read only below the current batch id, so a replayed batch
-computes and writes the same changes again.
+message of the same voter has been counted, so a voter's vote can change.
+Counted votes are kept in a table with one current row per voter
+(:class:`ballotbox.sources.keyed.KeyedTable`).  Each micro-batch replaces the
+rows of the voters that it updated and keeps their former vote beside the new
+one.  A vote that differs gives change rows: ``change = -1`` for the vote no
+longer counted and ``change = 1`` for the one counted now.  Adding up
+``change`` over any group (candidate, state, hour) gives exact running totals
+whatever the batch boundaries, redeliveries or lateness.
 """
 
 from __future__ import annotations
@@ -28,64 +26,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ballotbox.functions.sizing import broadcast_if_small
-from ballotbox.schemas import DECODED_VOTE
+from ballotbox.schemas import DECODED_VOTE, LOG_POSITION
 from ballotbox.sources import store
+from ballotbox.sources.keyed import KeyedTable
 
-# A counted vote as stored: the voter id, then the decoded message fields.
-COUNTED_ROW = T.StructType([DECODED_VOTE["voter_id"]] + [f for f in DECODED_VOTE.fields if f.name != "voter_id"])
-_FIELDS = [f.name for f in COUNTED_ROW.fields if f.name != "voter_id"]
+# What a vote says; where its message lies in the topic is not part of it.
+VOTE_FIELDS = [f.name for f in DECODED_VOTE.fields if f.name not in ("voter_id", *LOG_POSITION)]
 
-# Updated voters of one micro-batch are broadcast to the history lookup up to
-# this many; beyond it the lookup is a shuffle join.
-MAX_BROADCAST_UPDATED_VOTERS = 2_000_000
+# A counted vote as stored: the voter id, the decoded message, the vote counted
+# before the last update and whether that update gave changes.
+_MESSAGE = [f for f in DECODED_VOTE.fields if f.name != "voter_id"]
+COUNTED_ROW = T.StructType([DECODED_VOTE["voter_id"], *_MESSAGE])
+_STORED_ROW = T.StructType([
+    *COUNTED_ROW.fields,
+    T.StructField("former", T.StructType([DECODED_VOTE[name] for name in VOTE_FIELDS])),
+    T.StructField("changed_in", T.LongType()),
+])
 
 # A signed change of a voter's counted vote.
-CHANGE_ROW = T.StructType(
-    [COUNTED_ROW["voter_id"], T.StructField("sign", T.IntegerType(), True)]
-    + [f for f in COUNTED_ROW.fields if f.name != "voter_id"]
-)
+CHANGE_ROW = T.StructType([
+    DECODED_VOTE["voter_id"], T.StructField("change", T.IntegerType()), *[DECODED_VOTE[name] for name in VOTE_FIELDS]
+])
 
 
-def _changes_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(store.with_batch_id(CHANGE_ROW)).parquet(changes_path)
-    except AnalysisException:
-        return spark.createDataFrame([], store.with_batch_id(CHANGE_ROW))
-
-
-def earlier_counted(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame:
-    """Counted rows added by batches before ``batch_id`` (empty when none)."""
-    rows = _changes_table(spark, changes_path)
-    return rows.where((F.col("batch_id") < batch_id) & (F.col("sign") > 0)).drop("sign")
+def counted_table(path: str) -> KeyedTable:
+    """The table of counted votes at ``path``."""
+    return KeyedTable(path, _STORED_ROW, "voter_id")
 
 
-def batch_changes(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame:
-    """The change rows written by batch ``batch_id``."""
-    return _changes_table(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+def count_batch(table: KeyedTable, updated: DataFrame, batch_id: int) -> DataFrame:
+    """Store the counted votes that a micro-batch updated; returns the changes they make.
 
-
-def counted_changes(updated: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Signed change rows for the voters a micro-batch updated.
-
-    ``updated`` holds the current counted row of every voter that received
-    messages in the batch; ``earlier`` the counted rows added by previous
-    batches (the latest per voter is the one counted before this batch).
-    Voters whose counted row is unchanged (a redelivery, a later message)
-    give no change.  The updated voters are broadcast to the history lookup
-    when a bounded count proves them few, so the history is only scanned and
-    filtered; beyond the bound the lookup is a shuffle join.
+    ``updated`` holds the current counted row of every voter with messages in
+    the batch.  A redelivery, a later message and a message with the same vote
+    give no change.
     """
-    now = updated.select("voter_id", F.struct(*[F.col(c) for c in _FIELDS]).alias("now"))
-    voters = broadcast_if_small(now.select("voter_id"), MAX_BROADCAST_UPDATED_VOTERS)
-    previous = (
-        earlier.join(voters, "voter_id", "left_semi")
-        .groupBy("voter_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in _FIELDS]), "batch_id").alias("was"))
-    )
-    moved = now.join(previous, "voter_id", "left").where(~F.col("now").eqNullSafe(F.col("was")))
-    added = moved.select("voter_id", F.lit(1).alias("sign"), *[F.col("now")[c].alias(c) for c in _FIELDS])
-    retracted = moved.where(F.col("was").isNotNull()).select(
-        "voter_id", F.lit(-1).alias("sign"), *[F.col("was")[c].alias(c) for c in _FIELDS]
-    )
-    return added.unionByName(retracted)
+    def merge(new, old):
+        now, was = (F.struct(*[side[name].alias(name) for name in VOTE_FIELDS]) for side in (new, old))
+        differs = new.isNotNull() & (old.isNull() | ~now.eqNullSafe(was))
+        return [
+            *[F.when(new.isNotNull(), new[f.name]).otherwise(old[f.name]).alias(f.name) for f in _MESSAGE],
+            F.when(old.isNotNull() & differs, was).alias("former"),
+            F.when(differs, F.lit(batch_id)).cast("long").alias("changed_in"),
+        ]
+
+    changed = table.upsert(updated.select(*COUNTED_ROW.fieldNames()), batch_id, merge).where(F.col("changed_in") == batch_id)
+    vote = F.struct(F.lit(1).alias("change"), *VOTE_FIELDS)
+    former = F.struct(F.lit(-1).alias("change"), *[F.col("former")[name].alias(name) for name in VOTE_FIELDS])
+    both = F.when(F.col("former").isNull(), F.array(vote)).otherwise(F.array(former, vote))
+    return changed.select("voter_id", F.explode(both).alias("c")).select("voter_id", "c.*")
+
+
+def changes(spark: SparkSession, path: str) -> DataFrame:
+    """All change rows written so far, with their ``batch_id``."""
+    schema = store.with_batch_id(CHANGE_ROW)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -14,10 +14,12 @@ with the batch operators of :mod:`ballotbox.operators.ballots`:
    outcomes table, then the admitted votes to the ledger and one enriched
    vote message per admitted ballot to the vote topic.
 
-All three writes go to the batch's own ``batch_id`` partition and read only
-lower batch ids, so a replayed batch rewrites exactly what it wrote before
-and the job resumes from its checkpoint after a stop without loss or
-repeats.  The job refuses to start with fewer than two candidates.
+The ledger is divided into buckets by voter id, so a batch looks its voters up
+in their buckets alone.  All three writes go to the batch's own ``batch_id``
+partition and read only lower batch ids, so a replayed batch rewrites exactly
+what it wrote before and the job resumes from its checkpoint after a stop
+without loss or repeats.  The job refuses to start with fewer than two
+candidates.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ballotbox.functions.codec import to_json_value, utf8_key
-from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.operators import ballots
 from ballotbox.schemas import CANDIDATE_COLUMNS, VOTER_COLUMNS
 from ballotbox.sources import store, topics
@@ -57,8 +58,10 @@ REJECT_ROW = T.StructType([
 MIN_CANDIDATES = 2
 # The roster is broadcast to every micro-batch when it has at most this many rows.
 MAX_BROADCAST_ROSTER = 100_000
-# A micro-batch's voters are broadcast to the ledger lookup up to this many.
-MAX_BROADCAST_BATCH_VOTERS = 2_000_000
+# Parts of the ledger; the number must stay as it is once votes are recorded.
+LEDGER_BUCKETS = 32
+
+VOTE_TOPIC = "votes_topic"
 
 
 @dataclass(frozen=True)
@@ -80,16 +83,20 @@ class IntakePaths:
         """Every handled ballot with its reason; a null reason means admitted."""
         return f"{self.root}/tables/ballot_outcomes"
 
+    def topic(self, name: str) -> str:
+        return f"{self.root}/topics/{name}"
+
     @property
     def vote_topic(self) -> str:
-        return f"{self.root}/topics/votes_topic"
+        return self.topic(VOTE_TOPIC)
 
 
 def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    schema = store.with_batch_id(schema).add("bucket", T.IntegerType())
     try:
-        return spark.read.schema(store.with_batch_id(schema)).parquet(path).where(F.col("batch_id") < batch_id)
+        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
     except AnalysisException:
-        return spark.createDataFrame([], store.with_batch_id(schema))
+        return spark.createDataFrame([], schema)
 
 
 def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -105,45 +112,41 @@ def vote_messages(ledger: DataFrame, roll: DataFrame, roster: DataFrame, keep_ti
                            *extra)
 
 
-def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame):
+def _handle_batch(paths: IntakePaths, roll: DataFrame, roster: DataFrame, publish: topics.Sink):
+    bucket = F.pmod(F.xxhash64("voter_id"), F.lit(LEDGER_BUCKETS)).cast("int")
+
     def run(casts: DataFrame, batch_id: int) -> None:
         spark = casts.sparkSession
-        stamped = ballots.stamp_ballots(casts).persist()
-        candidates = ballots.admitted_ballots(stamped, roll, roster).persist()
+        checked = ballots.validate_ballots(ballots.stamp_ballots(casts), roll, roster).persist()
+        first = ballots.first_valid_ballots(checked).persist()
         try:
-            # Voters admitted by earlier batches: the ledger is filtered by this
-            # batch's voters (broadcast when few), so it is scanned, not shuffled.
-            voters = broadcast_if_small(candidates.select("voter_id"), MAX_BROADCAST_BATCH_VOTERS)
-            already = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).select("voter_id").join(
-                voters, "voter_id", "left_semi")
-            fresh = candidates.join(already, "voter_id", "left_anti")
-            outcome = ballots.rejected_ballots(stamped, roll, roster, fresh).unionByName(fresh.select(
-                "ballot_id", "voter_id", "candidate_id", "voting_time", F.lit(None).cast("string").alias("reason"),
-            ))
+            touched = [row.bucket for row in first.select(bucket.alias("bucket")).distinct().collect()]
+            already = _earlier(spark, paths.ledger, LEDGER_ROW, batch_id).where(F.col("bucket").isin(touched)).select("voter_id")
+            admitted = first.join(already, "voter_id", "left_anti").select("ballot_id", F.lit(True).alias("admitted"))
+            reason = F.coalesce("reason", F.when(F.col("admitted").isNull(), F.lit(ballots.REPEAT)))
             # The batch's outcome is written once; everything else is derived
             # from what was written, so later writes cannot change it.
-            store.write_batch(outcome, paths.outcomes, batch_id)
+            store.write_batch(checked.join(admitted, "ballot_id", "left").select(
+                "ballot_id", "voter_id", "candidate_id", "voting_time", reason.alias("reason")), paths.outcomes, batch_id)
         finally:
-            candidates.unpersist()
-            stamped.unpersist()
-        written = spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.outcomes).where(
-            F.col("batch_id") == batch_id
-        )
-        admitted = written.where(F.col("reason").isNull()).select(
+            first.unpersist()
+            checked.unpersist()
+        ledger = store.read_batch(spark, paths.outcomes, REJECT_ROW, batch_id).where("reason IS NULL").select(
             "voter_id", "candidate_id", "voting_time", F.lit(1).alias("vote"), "ballot_id"
         )
-        store.write_batch(admitted, paths.ledger, batch_id)
-        published = topics.as_topic_log(vote_messages(admitted, roll, roster, keep_time=True), batch_id,
-                                        F.col("voting_time"))
-        store.publish_batch(published, paths.vote_topic, batch_id)
+        store.write_batch(ledger.withColumn("bucket", bucket), paths.ledger, batch_id, within=["bucket"])
+        publish(VOTE_TOPIC, topics.as_topic_log(vote_messages(ledger, roll, roster, keep_time=True), batch_id,
+                                                F.col("voting_time")), batch_id)
 
     return run
 
 
 def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: IntakePaths,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, publish: topics.Sink | None = None) -> StreamingQuery:
     """Start the intake over a streaming frame of ballot casts; refuses a roster under 2.
 
+    ``publish`` takes the vote messages (into a folder under ``paths`` unless given).
+
     The roster is fixed when the job starts (as the candidates are loaded
     once) and is broadcast to every micro-batch after a size check.
     """
@@ -155,7 +158,7 @@ def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: In
     return (
         casts.dropDuplicates(["ballot_id"]).writeStream.queryName("intake")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_handle_batch(paths, roll, roster))
+        .foreachBatch(_handle_batch(paths, roll, roster, publish or topics.FolderSink(paths.topic)))
         .trigger(**(trigger or trigger_options()))
         .start()
     )
@@ -163,16 +166,15 @@ def start_intake(casts: DataFrame, roll: DataFrame, roster: DataFrame, paths: In
 
 def ledger(spark: SparkSession, paths: IntakePaths) -> DataFrame:
     """The vote ledger written so far (voter_id, candidate_id, voting_time, vote)."""
-    return spark.read.schema(store.with_batch_id(LEDGER_ROW)).parquet(paths.ledger).select(
-        "voter_id", "candidate_id", "voting_time", "vote"
-    )
+    columns = ["voter_id", "candidate_id", "voting_time", "vote"]
+    # Without an admitted vote there is no ledger yet.
+    written = store.exists(spark, paths.ledger, LEDGER_ROW)
+    return (store.read(spark, paths.ledger, LEDGER_ROW) if written else spark.createDataFrame([], LEDGER_ROW)).select(*columns)
 
 
 def rejects(spark: SparkSession, paths: IntakePaths) -> DataFrame:
     """Refused ballots with their reason."""
-    return spark.read.schema(store.with_batch_id(REJECT_ROW)).parquet(paths.outcomes).where(
-        F.col("reason").isNotNull()
-    )
+    return store.read(spark, paths.outcomes, REJECT_ROW).where("reason IS NOT NULL")
 
 
 def published_votes(spark: SparkSession, paths: IntakePaths) -> DataFrame:

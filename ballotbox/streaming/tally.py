@@ -2,14 +2,12 @@
 
 Queries started from one stream definition, each with its own checkpoint:
 
-* ``tally`` - candidate totals (id, name, party, photo).  Every micro-batch
-  writes a totals snapshot, the changed totals to the changelog topic (the
-  update-mode changelog: only groups that changed; a group left without
-  counted votes is sent with a null total) and the voters whose counted
-  message changed.
-* ``turnout`` - counted votes per voter state, with its own snapshot and
-  changelog.
-* ``hourly`` - counted votes per candidate and UTC hour of voting time.
+* ``tally`` - decodes the topic once and keeps every voter's counted vote.  The
+  changes of each micro-batch go to the changes table, and from there into all
+  running totals: per candidate, per voter state, per candidate and UTC hour of
+  voting time, and per state and candidate.  Changed totals of candidates and
+  states are sent to their changelog topics as they are after the batch; a
+  group left without counted votes is sent with a null total.
 * ``quarantine`` - messages that cannot be counted, with the reason.
 
 Late messages always count: the one-minute watermark is declared on the
@@ -19,9 +17,10 @@ ever dropped and nothing is late enough to be ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,19 +28,34 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotbox.functions.codec import to_json_value, utf8_key
 from ballotbox.functions.time import hour_start
 from ballotbox.operators import vote_feed
-from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL
-from ballotbox.sources import store
+from ballotbox.schemas import CANDIDATE_GROUP, CANDIDATE_TOTAL, DECODED_VOTE
+from ballotbox.sources import store, topics
 from ballotbox.streaming import counting, totals
 from ballotbox.streaming.runner import await_all, trigger_options
 
 WATERMARK_DELAY = "1 minute"
 
-CANDIDATE_GROUP_SCHEMA = T.StructType([CANDIDATE_TOTAL[c] for c in CANDIDATE_GROUP])
-STATE_GROUP_SCHEMA = T.StructType([T.StructField("state", T.StringType(), True)])
-HOUR_GROUP_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType(), True), T.StructField("candidate_id", T.StringType(), True)
-])
-COUNTED_ROW = counting.COUNTED_ROW
+
+@dataclass(frozen=True)
+class Totals:
+    """Running totals of one grouping of counted votes."""
+
+    name: str
+    groups: list[str]
+    value: Callable[[], Column]  # what is reported of a group, from the measures of a snapshot
+    topic: str | None = None  # the changelog topic; messages are keyed by the first group column
+    by_hour: bool = False  # ``window_start``, the hour of the voting time, is a group column; votes without a time are left out
+
+    def schema(self) -> T.StructType:
+        known = {f.name: f for f in DECODED_VOTE.fields}
+        return totals.snapshot_schema(T.StructType([known.get(g, T.StructField(g, T.TimestampType())) for g in self.groups]))
+
+
+BY_CANDIDATE = Totals("candidate_totals", CANDIDATE_GROUP, totals.total_of, "aggregated_votes_per_candidates")
+BY_STATE = Totals("state_totals", ["state"], totals.counted, "aggregated_turnout_by_location")
+BY_HOUR = Totals("hourly_totals", ["window_start", "candidate_id"], totals.total_of, by_hour=True)
+BY_STATE_AND_CANDIDATE = Totals("state_candidate_totals",
+                                ["state", "candidate_id", "candidate_name", "party_affiliation"], totals.total_of)
 
 
 @dataclass(frozen=True)
@@ -53,33 +67,25 @@ class TallyPaths:
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
-    @property
-    def candidate_totals(self) -> str:
-        return f"{self.root}/tables/candidate_totals"
-
-    @property
-    def state_totals(self) -> str:
-        return f"{self.root}/tables/state_totals"
-
-    @property
-    def hourly_totals(self) -> str:
-        return f"{self.root}/tables/hourly_totals"
+    def table(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
 
-    def history(self, query: str) -> str:
-        """Signed changes of counted votes written by one query, one partition per micro-batch."""
-        return f"{self.root}/tables/counted_changes_{query}"
+    def topic(self, name: str) -> str:
+        return f"{self.root}/topics/{name}"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/tables/vote_quarantine"
+    def counted(self) -> str:
+        """Every voter's counted vote."""
+        return self.table("counted_votes")
 
     @property
-    def candidate_changelog(self) -> str:
-        return f"{self.root}/topics/aggregated_votes_per_candidates"
+    def changes(self) -> str:
+        """Signed changes of counted votes, one partition per micro-batch."""
+        return self.table("counted_vote_changes")
 
     @property
-    def turnout_changelog(self) -> str:
-        return f"{self.root}/topics/aggregated_turnout_by_location"
+    def quarantine(self) -> str:
+        return self.table("vote_quarantine")
 
 
 def countable_stream(topic: DataFrame) -> DataFrame:
@@ -93,149 +99,87 @@ def counted_vote_stream(topic: DataFrame) -> DataFrame:
     return vote_feed.counted_votes(countable_stream(topic))
 
 
-def _with_changes(changes_path: str, handle):
-    """A ``foreachBatch`` handler that turns updated counted votes into signed changes first.
+def changelog_messages(changed: DataFrame, key: str) -> DataFrame:
+    """Changed totals as topic messages keyed by their group (JSON values with every field, nulls kept).
 
-    The changes are written to the query's changes table before any totals
-    are folded, which cuts their lineage: later writes cannot alter them.
-    A batch that changed no counted vote (a no-data batch, or only
-    redeliveries) writes nothing more.
+    A batch changes at most one row per candidate or state, so the messages
+    are written as one file rather than one per state partition.
     """
+    value = to_json_value(F.struct(*[F.col(c) for c in changed.columns]))
+    return changed.select(utf8_key(F.col(key)).alias("msg_key"), value.alias("msg_value")).coalesce(1)
+
+
+def _fold(kept: Totals, paths: TallyPaths, publish: topics.Sink, changes: DataFrame, batch_id: int) -> None:
+    """Bring one set of totals up to date with a batch, and publish the totals that changed."""
+    spark = changes.sparkSession
+    if kept.by_hour:
+        changes = changes.where("voting_time IS NOT NULL").withColumn("window_start", hour_start(F.col("voting_time")))
+    previous = totals.previous_snapshot(spark, paths.table(kept.name), kept.schema(), batch_id)
+    folded = totals.fold(previous, totals.deltas(changes, [F.col(c) for c in kept.groups]), kept.groups).persist()
+    try:
+        totals.write_fold(folded, kept.groups, paths.table(kept.name), batch_id)
+        if kept.topic:
+            total = F.when(F.col("counted") > 0, kept.value()).cast("long").alias("total_votes")
+            changed = folded.where("changed").select(*kept.groups, total)
+            publish(kept.topic, changelog_messages(changed, kept.groups[0]), batch_id)
+    finally:
+        folded.unpersist()
+
+
+def _count_and_fold(paths: TallyPaths, outputs: list[Totals], publish: topics.Sink):
+    """The ``foreachBatch`` handler of the tally.
+
+    Changes are stored before any totals are folded, which cuts their lineage:
+    later writes cannot alter them.  A batch that changed no counted vote
+    writes nothing more.
+    """
+    table = counting.counted_table(paths.counted)
 
     def run(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        updated = updated.persist()
-        try:
-            if updated.isEmpty():
-                return
-            earlier = counting.earlier_counted(spark, changes_path, batch_id)
-            store.write_batch(counting.counted_changes(updated, earlier), changes_path, batch_id)
-        finally:
-            updated.unpersist()
-        changes = counting.batch_changes(spark, changes_path, batch_id)
+        store.write_batch(counting.count_batch(table, updated, batch_id), paths.changes, batch_id)
+        changes = store.read_batch(updated.sparkSession, paths.changes, counting.CHANGE_ROW, batch_id)
         if not changes.isEmpty():
-            handle(changes, batch_id)
+            for kept in outputs:
+                _fold(kept, paths, publish, changes, batch_id)
 
     return run
 
 
-def _candidate_batch(paths: TallyPaths):
-    group_names = CANDIDATE_GROUP
-    schema = totals.snapshot_schema(CANDIDATE_GROUP_SCHEMA)
-
-    def run(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        folded = totals.fold(
-            totals.previous_snapshot(spark, paths.candidate_totals, schema, batch_id),
-            totals.deltas(changes, [F.col(c) for c in group_names]),
-            group_names,
-        ).persist()
-        try:
-            totals.write_fold(folded, group_names, paths.candidate_totals, batch_id)
-            changed = folded.where("changed").select(
-                *group_names,
-                F.when(F.col("counted") > 0, totals.total_of()).cast("long").alias("total_votes"),
-            )
-            store.publish_batch(changelog_messages(changed, "candidate_id"), paths.candidate_changelog, batch_id)
-        finally:
-            folded.unpersist()
-
-    return run
-
-
-def changelog_messages(changed: DataFrame, key: str | None = None) -> DataFrame:
-    """Changed totals as topic messages keyed by their group (JSON values with every field, nulls kept).
+def start_tally(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None,
+                outputs: list[Totals] | None = None, quarantine: bool = True,
+                publish: topics.Sink | None = None) -> list[StreamingQuery]:
+    """Start the tally's queries over a streaming vote topic.
 
-    A batch changes at most one row per candidate, state or hour, so the
-    messages are written as one file rather than one per state partition.
+    ``outputs`` are the totals to keep (per candidate and per state unless
+    given); they stay the same when the tally is started again.  ``publish``
+    takes the changelog messages (into folders under ``paths`` unless given).
     """
-    value = to_json_value(F.struct(*[F.col(c) for c in changed.columns]))
-    key_col = utf8_key(F.col(key)) if key else F.lit(None).cast("binary")
-    return changed.select(key_col.alias("msg_key"), value.alias("msg_value")).coalesce(1)
-
-
-def _turnout_batch(paths: TallyPaths):
-    schema = totals.snapshot_schema(STATE_GROUP_SCHEMA)
-
-    def run(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        folded = totals.fold(
-            totals.previous_snapshot(spark, paths.state_totals, schema, batch_id),
-            totals.deltas(changes, [F.col("state")]),
-            ["state"],
-        ).persist()
-        try:
-            totals.write_fold(folded, ["state"], paths.state_totals, batch_id)
-            changed = folded.where("changed").select("state", F.col("counted").alias("total_votes"))
-            store.publish_batch(changelog_messages(changed, "state"), paths.turnout_changelog, batch_id)
-        finally:
-            folded.unpersist()
-
-    return run
-
-
-def _hourly_batch(paths: TallyPaths):
-    schema = totals.snapshot_schema(HOUR_GROUP_SCHEMA)
-    groups = ["window_start", "candidate_id"]
-
-    def run(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        timed = changes.where(F.col("voting_time").isNotNull()).withColumn(
-            "window_start", F.window("voting_time", "1 hour")["start"]
-        )
-        folded = totals.fold(
-            totals.previous_snapshot(spark, paths.hourly_totals, schema, batch_id),
-            totals.deltas(timed, [F.col(c) for c in groups]),
-            groups,
-        )
-        totals.write_fold(folded, groups, paths.hourly_totals, batch_id)
-
-    return run
-
-
-def _start(topic: DataFrame, name: str, paths: TallyPaths, handler, trigger: dict) -> StreamingQuery:
-    return (
-        counted_vote_stream(topic).writeStream.queryName(name)
+    trigger = trigger or trigger_options()
+    outputs = [BY_CANDIDATE, BY_STATE] if outputs is None else outputs
+    started = [
+        counted_vote_stream(topic).writeStream.queryName("tally")
         .outputMode("update")
-        .option("checkpointLocation", paths.checkpoint(name))
-        .foreachBatch(_with_changes(paths.history(name), handler))
+        .option("checkpointLocation", paths.checkpoint("tally"))
+        .foreachBatch(_count_and_fold(paths, outputs, publish or topics.FolderSink(paths.topic)))
         .trigger(**trigger)
         .start()
-    )
-
-
-def start_tally(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None, turnout: bool = True,
-                hourly: bool = False, quarantine: bool = True) -> list[StreamingQuery]:
-    """Start the tally's queries over a streaming vote topic."""
-    trigger = trigger or trigger_options()
-    started = [_start(topic, "tally", paths, _candidate_batch(paths), trigger)]
-    if turnout:
-        started.append(_start(topic, "turnout", paths, _turnout_batch(paths), trigger))
-    if hourly:
-        started.append(_start(topic, "hourly", paths, _hourly_batch(paths), trigger))
-    if quarantine:
-        rejected = vote_feed.corrupt_vote_messages(topic)
-        started.append(
-            rejected.writeStream.queryName("quarantine")
-            .option("checkpointLocation", paths.checkpoint("quarantine"))
-            .format("parquet")
-            .option("path", paths.quarantine)
-            .trigger(**trigger)
-            .start()
-        )
+    ]
+    try:
+        if quarantine:
+            started.append(
+                vote_feed.corrupt_vote_messages(topic).writeStream.queryName("quarantine")
+                .option("checkpointLocation", paths.checkpoint("quarantine"))
+                .format("parquet")
+                .option("path", paths.quarantine)
+                .trigger(**trigger)
+                .start()
+            )
+    except Exception:
+        started[0].stop()
+        raise
     return started
 
 
-def start_turnout_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
-    """Start only the per-state turnout query."""
-    return _start(topic, "turnout", paths, _turnout_batch(paths), trigger or trigger_options())
-
-
-def start_hourly_only(topic: DataFrame, paths: TallyPaths, trigger: dict | None = None) -> StreamingQuery:
-    """Start only the per-hour, per-candidate query."""
-    return _start(topic, "hourly", paths, _hourly_batch(paths), trigger or trigger_options())
-
-
 def run_to_end(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to drain their input; surface the first failure."""
     await_all(spark, queries)
@@ -243,39 +187,28 @@ def run_to_end(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 # ------------------------------------------------------------ reading back
 
-def candidate_totals(spark: SparkSession, paths: TallyPaths) -> DataFrame:
-    """Current candidate totals (the tally's final rows)."""
-    snap = totals.latest_snapshot(spark, paths.candidate_totals, totals.snapshot_schema(CANDIDATE_GROUP_SCHEMA))
-    return snap.select(*CANDIDATE_GROUP, totals.total_of().cast("long").alias("total_votes"))
-
-
-def state_totals(spark: SparkSession, paths: TallyPaths) -> DataFrame:
-    """Current counted votes per state."""
-    snap = totals.latest_snapshot(spark, paths.state_totals, totals.snapshot_schema(STATE_GROUP_SCHEMA))
-    return snap.select("state", F.col("counted").alias("total_votes"))
+def current_totals(spark: SparkSession, paths: TallyPaths, kept: Totals, name: str = "total_votes") -> DataFrame:
+    """The totals as they are now: the group columns and the value as ``name``."""
+    snapshot = totals.latest_snapshot(spark, paths.table(kept.name), kept.schema())
+    return snapshot.select(*kept.groups, kept.value().cast("long").alias(name))
 
 
-def hourly_totals(spark: SparkSession, paths: TallyPaths) -> DataFrame:
-    """Current summed vote per UTC hour of voting time and candidate."""
-    snap = totals.latest_snapshot(spark, paths.hourly_totals, totals.snapshot_schema(HOUR_GROUP_SCHEMA))
-    return snap.select("window_start", "candidate_id", totals.total_of().cast("long").alias("votes"))
+def counted_votes(spark: SparkSession, paths: TallyPaths) -> DataFrame:
+    """Per voter, the message counted now."""
+    return counting.counted_table(paths.counted).current(spark).select(*counting.COUNTED_ROW.fieldNames())
 
 
-def counted_votes(spark: SparkSession, paths: TallyPaths, query: str = "tally") -> DataFrame:
-    """Per voter, the message counted now: the latest batch's addition for that voter."""
-    rows = counting.earlier_counted(spark, paths.history(query), 2**62)
-    fields = [c for c in COUNTED_ROW.fieldNames() if c != "voter_id"]
-    latest = rows.groupBy("voter_id").agg(F.max_by(F.struct(*fields), "batch_id").alias("r"))
-    return latest.select("voter_id", *[F.col("r")[c].alias(c) for c in fields])
+def counted_vote_changes(spark: SparkSession, paths: TallyPaths) -> DataFrame:
+    """Every signed change of a counted vote, with its batch id."""
+    return counting.changes(spark, paths.changes).select("batch_id", *counting.CHANGE_ROW.fieldNames())
 
 
-def candidate_changelog(spark: SparkSession, paths: TallyPaths) -> DataFrame:
-    """Every changelog message of candidate totals, decoded, with its batch id."""
-    schema = store.with_batch_id(T.StructType([
-        T.StructField("msg_key", T.BinaryType(), True), T.StructField("msg_value", T.BinaryType(), True)
-    ]))
+def changelog(spark: SparkSession, paths: TallyPaths, kept: Totals) -> DataFrame:
+    """Every changelog message of one set of totals, decoded, with its batch id."""
+    schema = store.with_batch_id(T.StructType([T.StructField("msg_key", T.BinaryType()), T.StructField("msg_value", T.BinaryType())]))
     # A topic without countable votes has no changelog yet.
-    written = store.exists(spark, paths.candidate_changelog, schema)
-    raw = store.read(spark, paths.candidate_changelog, schema) if written else spark.createDataFrame([], schema)
-    parsed = F.from_json(F.col("msg_value").cast("string"), CANDIDATE_TOTAL)
+    written = store.exists(spark, paths.topic(kept.topic), schema)
+    raw = store.read(spark, paths.topic(kept.topic), schema) if written else spark.createDataFrame([], schema)
+    fields = [*[f for f in kept.schema().fields if f.name in kept.groups], CANDIDATE_TOTAL["total_votes"]]
+    parsed = F.from_json(F.col("msg_value").cast("string"), T.StructType(fields))
     return raw.select(parsed.alias("m"), "batch_id").select("m.*", "batch_id")

@@ -33,7 +33,7 @@ def snapshot_schema(group_schema: T.StructType) -> T.StructType:
 
 def deltas(changes: DataFrame, groups: list[Column]) -> DataFrame:
     """Signed change rows summed per group."""
-    sign = F.col("sign").cast("long")
+    sign = F.col("change").cast("long")
     return changes.groupBy(*groups).agg(
         F.sum(sign).alias("counted"),
         F.sum(sign * F.coalesce(F.col("vote").cast("long"), F.lit(0))).alias("vote_sum"),
@@ -77,9 +77,14 @@ def fold(previous: DataFrame, batch_deltas: DataFrame, group_names: list[str]) -
     )
 
 
-def total_of(sum_col: str = "vote_sum", known_col: str = "vote_known") -> Column:
+def total_of() -> Column:
     """Summed vote: null when no counted vote in the group has a vote value."""
-    return F.when(F.col(known_col) > 0, F.col(sum_col))
+    return F.when(F.col("vote_known") > 0, F.col("vote_sum"))
+
+
+def counted() -> Column:
+    """The number of counted votes, whatever their value."""
+    return F.col("counted")
 
 
 def write_fold(folded: DataFrame, group_names: list[str], snapshot_path: str, batch_id: int) -> None:

@@ -32,10 +32,16 @@ def test_vote_decoding_reads_only_needed_columns(spark, sf_small):
     assert scan and "msg_key" not in scan[0] and "msg_value" in scan[0]
 
 
-def test_profile_scan_prunes_nested_fields(spark, sf_small):
-    df = registry_plans.flatten_voter_profiles(spark, sf_small)
-    scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line][0]
-    assert "thumbnail" not in scan and "offset" not in scan
+def test_profile_fields_that_registration_ignores_are_not_read(spark, sf_small):
+    stored = spark.read.parquet(f"{sf_small}/voter_profiles.parquet").schema.simpleString()
+    read = registry_plans.read_table(spark, sf_small, "voter_profiles").schema.simpleString()
+    for field in ("thumbnail", "offset", "sha256", "title"):
+        assert field in stored and field not in read
+
+
+def test_messages_are_parsed_once(spark, sf_small):
+    for query in (votes.decode_vote_feed, votes.votes_per_candidate, votes.corrupt_vote_messages, voters.decode_voter_feed):
+        assert plan_text(query(spark, sf_small)).count("from_json(") == 1, query.__name__
 
 
 def test_lookup_on_a_stored_roll_pushes_the_filter(spark, sf_small):
@@ -72,21 +78,6 @@ def test_job_queries_return_written_tables(spark, sf_small):
     assert "FileScan parquet" in text and "voter_profiles" not in text
 
 
-def test_history_lookup_broadcasts_the_updated_voters(spark):
-    from ballotbox.streaming import counting
-    from tests.builders import at
-
-    updated = spark.createDataFrame([("a", 0, 0, at(9), "c1", "N", "P", "ph", "S", at(9), 1)], counting.COUNTED_ROW)
-    earlier = spark.createDataFrame([], counting.COUNTED_ROW).withColumn("batch_id", F.lit(0).cast("long"))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_text(counting.counted_changes(updated, earlier))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
-
-
 def test_as_of_bound_reaches_the_changes_scan(spark, sf_small):
     text = plan_text(voters.roll_as_of(spark, sf_small))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "roll_changes" in line]

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from ballotbox import schemas
 from ballotbox.operators import ballots, results, vote_feed, voter_feed
+from ballotbox.sources import topics
 from ballotbox.streaming import compaction, intake, tally
 from tests import streams
 from tests.builders import at, casts, roll, roster, vote_value
 
 
+ALL = [tally.BY_CANDIDATE, tally.BY_STATE, tally.BY_HOUR, tally.BY_STATE_AND_CANDIDATE]
+
+
 def _topic_stream(spark, folder, per_trigger=1):
     return spark.readStream.schema(schemas.TOPIC_MESSAGE).option("maxFilesPerTrigger", per_trigger).parquet(folder)
 
@@ -51,23 +55,23 @@ def test_tally_equals_batch_across_batches_and_a_restart(spark, tmp_path):
     paths = tally.TallyPaths(str(tmp_path / "run"))
     streams.write_batch_file(source, 0, BATCH_1, streams.TOPIC)
     streams.write_batch_file(source, 1, BATCH_2, streams.TOPIC)
-    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, hourly=True))
+    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, outputs=ALL))
 
     streams.write_batch_file(source, 2, BATCH_3, streams.TOPIC)
-    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, hourly=True))
+    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, outputs=ALL))
 
     cols = ["candidate_id", "candidate_name", "party_affiliation", "photo_url", "total_votes"]
     expected = _rows(_batch_totals(spark, source), *cols)
-    assert _rows(tally.candidate_totals(spark, paths), *cols) == expected
+    assert _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), *cols) == expected
     assert dict((c, t) for c, *_, t in expected) == {"c1": 3, "c2": 2}
 
-    changelog = tally.candidate_changelog(spark, paths)
+    changelog = tally.changelog(spark, paths, tally.BY_CANDIDATE)
     assert changelog.select("batch_id").distinct().count() == 3
     assert _rows(results.latest_totals(changelog), *cols) == expected
 
-    turnout = dict(_rows(tally.state_totals(spark, paths), "state", "total_votes"))
+    turnout = dict(_rows(tally.current_totals(spark, paths, tally.BY_STATE), "state", "total_votes"))
     assert turnout == {"North Vale": 3, "East": 1, "North": 1}
-    hourly = dict(((w.hour, c), v) for w, c, v in _rows(tally.hourly_totals(spark, paths), "window_start", "candidate_id", "votes"))
+    hourly = dict(((w.hour, c), v) for w, c, v in _rows(tally.current_totals(spark, paths, tally.BY_HOUR, "votes"), "window_start", "candidate_id", "votes"))
     assert hourly == {(10, "c1"): 1, (11, "c1"): 2, (14, "c2"): 1}
 
     counted = {r.voter_id: r.candidate_id for r in tally.counted_votes(spark, paths).collect()}
@@ -83,9 +87,9 @@ def test_a_late_first_vote_moves_the_count(spark, tmp_path):
                              streams.TOPIC)
     streams.write_batch_file(source, 1, [(0, 1, at(14), "a", vote_value("a", "c1", "2026-11-03 09:00:00"))],
                              streams.TOPIC)
-    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, turnout=False))
-    assert _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes") == [("c1", 1)]
-    log = _rows(tally.candidate_changelog(spark, paths), "batch_id", "candidate_id", "total_votes")
+    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, outputs=[tally.BY_CANDIDATE]))
+    assert _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), "candidate_id", "total_votes") == [("c1", 1)]
+    log = _rows(tally.changelog(spark, paths, tally.BY_CANDIDATE), "batch_id", "candidate_id", "total_votes")
     assert log == [(0, "c2", 1), (1, "c1", 1), (1, "c2", None)]
 
 
@@ -97,16 +101,16 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
         [("a", 0, 0, at(9), "c1", "N", "P", "ph", "S", at(9), 1), ("b", 0, 1, at(9), "c2", "N2", None, "ph2", None, at(9), 1)],
         counting.COUNTED_ROW,
     )
-    handler = tally._with_changes(paths.history("tally"), tally._candidate_batch(paths))
+    handler = tally._count_and_fold(paths, [tally.BY_CANDIDATE], topics.FolderSink(paths.topic))
     handler(updated, 0)
-    first = _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes")
+    first = _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), "candidate_id", "total_votes")
     handler(updated, 0)
-    assert _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes") == first == [("c1", 1), ("c2", 1)]
-    assert tally.candidate_changelog(spark, paths).count() == 2
+    assert _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), "candidate_id", "total_votes") == first == [("c1", 1), ("c2", 1)]
+    assert tally.changelog(spark, paths, tally.BY_CANDIDATE).count() == 2
     assert tally.counted_votes(spark, paths).count() == 2
     handler(updated, 1)
-    assert _rows(tally.candidate_totals(spark, paths), "candidate_id", "total_votes") == first
-    assert tally.candidate_changelog(spark, paths).count() == 2
+    assert _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), "candidate_id", "total_votes") == first
+    assert tally.changelog(spark, paths, tally.BY_CANDIDATE).count() == 2
 
 
 def test_intake_stream_matches_batch_ledger_and_survives_replay(spark, tmp_path):
@@ -132,7 +136,7 @@ def test_intake_stream_matches_batch_ledger_and_survives_replay(spark, tmp_path)
     assert sorted(published) == ["v1", "v2"]
 
     replay = spark.read.schema(schemas.BALLOT_CAST).parquet(os.path.join(source, "part-00001.parquet"))
-    intake._handle_batch(paths, voters, candidates)(replay, 1)
+    intake._handle_batch(paths, voters, candidates, topics.FolderSink(paths.topic))(replay, 1)
     assert _rows(intake.ledger(spark, paths), "voter_id", "candidate_id") == ledger
     assert intake.published_votes(spark, paths).count() == 2
     decoded = vote_feed.decode_vote_feed(intake.published_votes(spark, paths).select(
@@ -188,7 +192,7 @@ def test_intake_publishes_a_topic_the_tally_reads(spark, tmp_path):
     topic = intake.vote_topic(spark, intake_paths, streaming=True)
     tally.run_to_end(spark, tally.start_tally(topic, tally_paths))
     recount = ballots.ledger_recount(intake.ledger(spark, intake_paths), candidates)
-    assert _rows(tally.candidate_totals(spark, tally_paths), "candidate_id", "total_votes") == \
+    assert _rows(tally.current_totals(spark, tally_paths, tally.BY_CANDIDATE), "candidate_id", "total_votes") == \
         _rows(recount, "candidate_id", "total_votes") == [("c1", 1), ("c2", 2)]
     positions = intake.vote_topic(spark, intake_paths).select("topic_partition", "log_offset").distinct().count()
     assert positions == 3
@@ -225,21 +229,21 @@ def test_shuffled_arrival_of_the_real_feed_gives_the_batch_result(spark, sf_smal
     for index in range(5):
         streams.write_batch_file(source, index, rows[index::5], streams.TOPIC)
     paths = tally.TallyPaths(str(tmp_path / "run"))
-    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, hourly=True, quarantine=False))
+    tally.run_to_end(spark, tally.start_tally(_topic_stream(spark, source), paths, outputs=ALL, quarantine=False))
 
     feed = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(source)
     counted = vote_feed.counted_votes(vote_feed.countable_votes(vote_feed.decode_vote_feed(feed)))
     cols = ["candidate_id", "candidate_name", "party_affiliation", "photo_url", "total_votes"]
-    assert _rows(tally.candidate_totals(spark, paths), *cols) == _rows(vote_feed.votes_per_candidate(counted), *cols)
-    assert _rows(tally.state_totals(spark, paths), "state", "total_votes") == \
+    assert _rows(tally.current_totals(spark, paths, tally.BY_CANDIDATE), *cols) == _rows(vote_feed.votes_per_candidate(counted), *cols)
+    assert _rows(tally.current_totals(spark, paths, tally.BY_STATE), "state", "total_votes") == \
         _rows(vote_feed.turnout_by_state(counted), "state", "total_votes")
-    assert _rows(tally.hourly_totals(spark, paths), "window_start", "candidate_id", "votes") == _rows(
+    assert _rows(tally.current_totals(spark, paths, tally.BY_HOUR, "votes"), "window_start", "candidate_id", "votes") == _rows(
         counted.where("voting_time IS NOT NULL").groupBy(F.window("voting_time", "1 hour")["start"].alias("w"),
                                                          "candidate_id").agg(F.sum("vote").alias("v")),
         "w", "candidate_id", "v")
     assert _rows(tally.counted_votes(spark, paths), "voter_id", "candidate_id", "log_offset") == \
         _rows(counted, "voter_id", "candidate_id", "log_offset")
-    assert _rows(results.latest_totals(tally.candidate_changelog(spark, paths)), *cols) == \
+    assert _rows(results.latest_totals(tally.changelog(spark, paths, tally.BY_CANDIDATE)), *cols) == \
         _rows(vote_feed.votes_per_candidate(counted), *cols)
 
 
@@ -266,7 +270,7 @@ def test_streaming_count_combines_before_the_shuffle(spark, tmp_path, capsys):
     source = str(tmp_path / "vote_topic")
     streams.write_batch_file(source, 0, BATCH_1 + BATCH_2, streams.TOPIC)
     paths = tally.TallyPaths(str(tmp_path / "run"))
-    (query,) = tally.start_tally(_topic_stream(spark, source), paths, turnout=False, quarantine=False)
+    (query,) = tally.start_tally(_topic_stream(spark, source), paths, outputs=[tally.BY_CANDIDATE], quarantine=False)
     tally.run_to_end(spark, [query])
     capsys.readouterr()
     query.explain()
