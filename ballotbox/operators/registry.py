@@ -100,7 +100,7 @@ def _classify(flat: DataFrame, id_col: str, limited: list[str]) -> DataFrame:
     )
 
 
-def _first_per_id(storable: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def first_per_id(storable: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Keep the earliest-fetched profile per id (one aggregation, map-side combined)."""
     best = F.min(F.struct(*[F.col(c) for c in PROFILE_ORDER], *[F.col(c) for c in columns if c != id_col]))
     return storable.groupBy(id_col).agg(best.alias("b")).select(
@@ -122,7 +122,7 @@ def classified_candidate_profiles(responses: DataFrame) -> DataFrame:
 def split_registered(classified: DataFrame, id_col: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Accepted rows (one per id) and rejected profiles with their reason."""
     storable = classified.where(F.col("reason").isNull())
-    winners = _first_per_id(storable, id_col, columns)
+    winners = first_per_id(storable, id_col, columns)
     accepted = winners.select(*columns)
     repeats = storable.join(winners.select("response_id", "result_index"), ["response_id", "result_index"], "left_anti")
     rejected = classified.where(F.col("reason").isNotNull()).select(
@@ -160,10 +160,11 @@ def roster_in_fetch_order(responses: DataFrame) -> DataFrame:
     """Accepted nominees with the fetch order they were accepted in."""
     flat = flatten_candidate_profiles(responses, keep_fetched_at=True)
     storable = _classify(flat, "candidate_id", CANDIDATE_LIMITED_COLUMNS).where(F.col("reason").isNull())
-    return _first_per_id(storable, "candidate_id", CANDIDATE_COLUMNS)
+    return first_per_id(storable, "candidate_id", CANDIDATE_COLUMNS)
 
 
-def top_up_roster(nominees: DataFrame, current_roster: DataFrame, target: int = 3) -> DataFrame:
+def top_up_roster(nominees: DataFrame, current_roster: DataFrame, target: int = 3,
+                  columns: list[str] = CANDIDATE_COLUMNS) -> DataFrame:
     """Nominees to add so the roster holds ``target`` candidates; never removes any.
 
     ``nominees`` are accepted nominees with their fetch order
@@ -174,7 +175,7 @@ def top_up_roster(nominees: DataFrame, current_roster: DataFrame, target: int =
     have = current_roster.limit(target).count()
     missing = max(0, target - have)
     fresh = nominees.join(current_roster.select("candidate_id"), "candidate_id", "left_anti")
-    return fresh.orderBy(*PROFILE_ORDER).limit(missing).select(*CANDIDATE_COLUMNS)
+    return fresh.orderBy(*PROFILE_ORDER).limit(missing).select(*columns)
 
 
 def roster_readiness(roster: DataFrame, minimum: int = 2) -> DataFrame:

@@ -11,21 +11,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from ballotbox.operators import registry, roll as roll_ops, voter_feed
+from ballotbox.operators import registry, roll as roll_ops, vote_feed, voter_feed
 from ballotbox.schemas import CANDIDATE, TOPIC_MESSAGE, VOTE, VOTER
 from ballotbox.sources import store, topics
+from ballotbox.streaming.intake import VOTE_TOPIC, vote_messages
+from ballotbox.streaming.runner import trigger_options
 
-REJECT_ROW = {
-    "voter_id": T.StructType([
-        T.StructField("response_id", T.LongType(), True), T.StructField("result_index", T.IntegerType(), True),
-        T.StructField("voter_id", T.StringType(), True), T.StructField("reason", T.StringType(), True),
-    ]),
-    "candidate_id": T.StructType([
-        T.StructField("response_id", T.LongType(), True), T.StructField("result_index", T.IntegerType(), True),
-        T.StructField("candidate_id", T.StringType(), True), T.StructField("reason", T.StringType(), True),
-    ]),
-}
+VOTER_TOPIC = "voter_topic"
+
+# Where a stored row or a refusal came from: one profile of one response.
+PROFILE_POSITION = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("result_index", T.IntegerType())])
+
+
+@dataclass(frozen=True)
+class Registry:
+    """What registration stores of one kind of people."""
+
+    table: str
+    rejects: str
+    key: str
+    schema: T.StructType
+
+    @property
+    def stored(self) -> T.StructType:
+        """A stored entry remembers the profile it was taken from."""
+        return T.StructType([*self.schema.fields, *PROFILE_POSITION.fields])
+
+    @property
+    def rejected(self) -> T.StructType:
+        return T.StructType([*PROFILE_POSITION.fields, T.StructField(self.key, T.StringType()), T.StructField("reason", T.StringType())])
+
+
+VOTERS = Registry("voters", "voter_rejects", "voter_id", VOTER)
+CANDIDATES = Registry("candidates", "candidate_rejects", "candidate_id", CANDIDATE)
 
 
 @dataclass(frozen=True)
@@ -41,7 +61,7 @@ class Warehouse:
         return f"{self.root}/topics/{name}"
 
 
-ELECTION_TABLES = {"voters": VOTER, "candidates": CANDIDATE, "votes": VOTE}
+ELECTION_TABLES = {"voters": VOTERS.stored, "candidates": CANDIDATES.stored, "votes": VOTE}
 
 
 def create_election_tables(spark: SparkSession, wh: Warehouse, database: str | None = None) -> None:
@@ -56,50 +76,77 @@ def drop_election_tables(spark: SparkSession, database: str) -> None:
         store.drop_table(spark, f"{database}.{name}")
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def _without_stored(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """``rows`` whose keys are not yet stored at ``path`` (all of them for a new table)."""
+    schema = rows.select(*keys).schema
     if not store.exists(spark, path, schema):
         return rows
-    return rows.join(store.read(spark, path, schema).select(*keys), keys, "left_anti")
+    return rows.join(store.read(spark, path, schema), keys, "left_anti")
 
 
-def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse, announce: bool = True) -> None:
-    """Store new roll entries, quarantine refused profiles, announce voters not yet announced.
+def _register(spark: SparkSession, classified: DataFrame, wh: Warehouse, kind: Registry) -> None:
+    """Store one entry per new id and a refusal for every other profile not handled before.
 
-    Announcing reads the stored roll back and publishes every entry the
-    voter topic does not hold yet, so a run that stopped between storing and
-    announcing is completed by the next one, and nobody is announced twice.
-    The flattened profiles feed both the roll and the quarantine, so they are
-    kept for the duration of the job.
+    A profile is known by its position in its response, which stored entries
+    and refusals keep.  So each profile is handled once, whichever run brings
+    it: a profile seen before is passed over, and a new one for an id that is
+    already stored is a repeat.  Refusals are what the stored entries leave, so
+    a run that stopped between the two writes is completed by the next one.
     """
-    classified = registry.classified_voter_profiles(responses).persist()
+    position, table, rejects = PROFILE_POSITION.fieldNames(), wh.table(kind.table), wh.table(kind.rejects)
+    classified = classified.persist()
     try:
-        roll, rejected = registry.split_registered(classified, "voter_id", VOTER.fieldNames())
-        store.append(_new_rows(spark, roll, wh.table("voters"), VOTER, ["voter_id"]), wh.table("voters"))
-        quarantined = _new_rows(spark, rejected, wh.table("voter_rejects"), REJECT_ROW["voter_id"],
-                                ["response_id", "result_index"])
-        store.append(quarantined, wh.table("voter_rejects"))
+        fresh = _without_stored(spark, _without_stored(spark, classified, table, position), rejects, position)
+        storable = _without_stored(spark, fresh.where("reason IS NULL"), table, [kind.key])
+        store.append(registry.first_per_id(storable, kind.key, kind.schema.fieldNames()).select(*kind.stored.fieldNames()), table)
+        refused = _without_stored(spark, _without_stored(spark, classified, table, position), rejects, position)
+        store.append(refused.select(*position, kind.key, F.coalesce("reason", F.lit("repeat")).alias("reason")), rejects)
     finally:
         classified.unpersist()
+
+
+def register_voters(spark: SparkSession, responses: DataFrame, wh: Warehouse, announce: bool = True,
+                    publish: topics.Sink | None = None) -> None:
+    """Store new roll entries, quarantine refused profiles, announce voters not yet announced.
+
+    Announcing reads the stored roll back and publishes every entry that was
+    not announced before, so a run that stopped between storing and announcing
+    is completed by the next one.
+    """
+    _register(spark, registry.classified_voter_profiles(responses), wh, VOTERS)
     if announce:
-        publish_voters(spark, stored_roll(spark, wh), wh)
+        publish_voters(spark, stored_roll(spark, wh), wh, publish)
+
+
+def start_registration(responses: DataFrame, wh: Warehouse, checkpoint: str, trigger: dict | None = None,
+                       publish: topics.Sink | None = None) -> StreamingQuery:
+    """Register voters as their profiles arrive, by the rules of :func:`register_voters`."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        register_voters(batch.sparkSession, batch, wh, publish=publish)
+
+    return (responses.writeStream.queryName("registration").option("checkpointLocation", checkpoint)
+            .foreachBatch(run).trigger(**(trigger or trigger_options())).start())
+
+
+def registration_outcomes(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """What became of every voter profile: 'registered' or the reason of its refusal."""
+    columns = [*PROFILE_POSITION.fieldNames(), "voter_id"]
+    registered = store.read(spark, wh.table(VOTERS.table), VOTERS.stored).select(*columns, F.lit("registered").alias("outcome"))
+    return registered.unionByName(quarantine(spark, wh, "voter").select(*columns, F.col("reason").alias("outcome")))
 
 
 def register_candidates(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> None:
     """Store new roster entries and quarantine refused nominees."""
-    roster, rejected = registry.register_candidates(responses)
-    store.append(_new_rows(spark, roster, wh.table("candidates"), CANDIDATE, ["candidate_id"]), wh.table("candidates"))
-    quarantined = _new_rows(spark, rejected, wh.table("candidate_rejects"), REJECT_ROW["candidate_id"],
-                            ["response_id", "result_index"])
-    store.append(quarantined, wh.table("candidate_rejects"))
+    _register(spark, registry.classified_candidate_profiles(responses), wh, CANDIDATES)
 
 
 def top_up_roster(spark: SparkSession, responses: DataFrame, wh: Warehouse, target: int = 3) -> None:
     """Append nominees in fetch order until the roster holds ``target``; a full roster gains none."""
     path = wh.table("candidates")
-    store.create_table(spark, path, CANDIDATE)
+    store.create_table(spark, path, CANDIDATES.stored)
     current = store.read(spark, path, CANDIDATE)
-    store.append(registry.top_up_roster(registry.roster_in_fetch_order(responses), current, target), path)
+    store.append(registry.top_up_roster(registry.roster_in_fetch_order(responses), current, target,
+                                        CANDIDATES.stored.fieldNames()), path)
 
 
 def _publish(spark: SparkSession, messages: DataFrame, topic: str) -> None:
@@ -108,13 +155,40 @@ def _publish(spark: SparkSession, messages: DataFrame, topic: str) -> None:
     store.write_batch(topics.as_topic_log(messages, publication, F.current_timestamp()), topic, publication)
 
 
-def publish_voters(spark: SparkSession, roll: DataFrame, wh: Warehouse) -> None:
-    """Announce roll entries not yet on the voter topic."""
-    topic = wh.topic("voter_topic")
-    messages = voter_feed.encode_voter_messages(roll)
+def publish_voters(spark: SparkSession, roll: DataFrame, wh: Warehouse, publish: topics.Sink | None = None) -> None:
+    """Announce roll entries not yet announced.
+
+    Without ``publish`` they go to a folder topic, which also tells who was
+    announced.  A broker's topic is not read back: the ids sent to it are kept
+    in a table, and those of a run that stopped before noting them are sent again.
+    """
+    if publish is None:
+        topic = wh.topic(VOTER_TOPIC)
+        _publish(spark, _without_stored(spark, voter_feed.encode_voter_messages(roll), topic, ["msg_key"]), topic)
+        return
+    sent = wh.table("announced_voters")
+    batch = store.next_batch_id(spark, sent)
+    new = _without_stored(spark, roll, sent, ["voter_id"]).persist()
+    try:
+        publish(VOTER_TOPIC, voter_feed.encode_voter_messages(new), batch)
+        store.write_batch(new.select("voter_id"), sent, batch)
+    finally:
+        new.unpersist()
+
+
+def repair_vote_topic(spark: SparkSession, feed: DataFrame, ledger: DataFrame, roll: DataFrame, roster: DataFrame,
+                      wh: Warehouse) -> None:
+    """Publish ledger votes of voters for whom the vote topic holds no countable message.
+
+    ``feed`` is what the topic holds so far.  The repairs are appended to the
+    warehouse's vote topic and count as part of the feed, so another run finds
+    nothing to send.
+    """
+    topic = wh.topic(VOTE_TOPIC)
     if store.exists(spark, topic, TOPIC_MESSAGE):
-        messages = messages.join(topics.read_folder_topic(spark, topic).select("msg_key"), "msg_key", "left_anti")
-    _publish(spark, messages, topic)
+        feed = feed.unionByName(topics.read_folder_topic(spark, topic))
+    published = vote_feed.countable_votes(vote_feed.decode_vote_feed(feed)).select("voter_id")
+    _publish(spark, vote_messages(ledger.join(published, "voter_id", "left_anti"), roll, roster), topic)
 
 
 def apply_roll_changes(spark: SparkSession, roll_path: str, changes: DataFrame, snapshot_path: str) -> None:
@@ -142,6 +216,6 @@ def published(spark: SparkSession, wh: Warehouse, topic: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
     """Refused profiles of one kind ('voter' or 'candidate') with their reason."""
-    key = "voter_id" if kind == "voter" else "candidate_id"
-    return store.read(spark, wh.table(f"{kind}_rejects"), REJECT_ROW[key])
+    of = VOTERS if kind == "voter" else CANDIDATES
+    return store.read(spark, wh.table(of.rejects), of.rejected)
 

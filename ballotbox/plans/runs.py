@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.operators import results
-from ballotbox.plans import inputs, jobs
+from ballotbox.plans import election, inputs, jobs
 from ballotbox.session import new_run_folder, streaming_session
 from ballotbox.sources.tables import read_table, read_table_stream
 from ballotbox.streaming import compaction, intake, tally
@@ -86,6 +86,35 @@ def intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.rejects(spark, _intake_run(spark, data_dir))
 
 
+def repair_vote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find admitted votes that never reached the vote topic and publish them; returns their messages."""
+    wh = jobs.Warehouse(new_run_folder(spark, "repair-vote-feed"))
+    feed = read_table(spark, data_dir, "vote_feed")
+    jobs.repair_vote_topic(spark, feed, inputs.ledger(spark, data_dir), inputs.roll(spark, data_dir),
+                           inputs.roster_for_joins(spark, data_dir), wh)
+    return jobs.published(spark, wh, jobs.VOTE_TOPIC)
+
+
+def ongoing_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration as a stream of fetched profiles; returns what became of every profile."""
+    root = new_run_folder(spark, "ongoing-registration")
+    wh, stream_spark = jobs.Warehouse(root), streaming_session(spark)
+    profiles = read_table_stream(stream_spark, data_dir, "voter_profiles")
+    await_all(stream_spark, [jobs.start_registration(profiles, wh, f"{root}/checkpoints/registration")])
+    return jobs.registration_outcomes(spark, wh)
+
+
+def run_election(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register, update the roll, take in ballots, tally the published votes; returns votes per state and candidate."""
+    stream_spark = streaming_session(spark)
+    run = election.Election(stream_spark, new_run_folder(spark, "election"))
+    run.register(read_table(stream_spark, data_dir, "voter_profiles"), read_table(stream_spark, data_dir, "candidate_profiles"))
+    run.update_roll(read_table(stream_spark, data_dir, "roll_changes"))
+    run.take_in(read_table_stream(stream_spark, data_dir, "ballot_casts"))
+    run.count()
+    return run.results()
+
+
 def _tally_run(spark: SparkSession, data_dir: str, outputs: list[tally.Totals], quarantine: bool = False) -> tally.TallyPaths:
     """Tally the vote topic to its end, keeping the given totals."""
     paths = tally.TallyPaths(new_run_folder(spark, "live-tally"))

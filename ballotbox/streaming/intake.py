@@ -174,7 +174,7 @@ def ledger(spark: SparkSession, paths: IntakePaths) -> DataFrame:
 
 def rejects(spark: SparkSession, paths: IntakePaths) -> DataFrame:
     """Refused ballots with their reason."""
-    return store.read(spark, paths.outcomes, REJECT_ROW).where("reason IS NOT NULL")
+    return store.read(spark, paths.outcomes, REJECT_ROW).where("reason IS NOT NULL").select(*REJECT_ROW.fieldNames())
 
 
 def published_votes(spark: SparkSession, paths: IntakePaths) -> DataFrame:
