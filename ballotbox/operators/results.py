@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,3 +141,35 @@ def ledger_feed_reconcile(ledger: DataFrame, counted: DataFrame) -> DataFrame:
     return both.select("voter_id", "ledger_candidate_id", "feed_candidate_id", status.alias("status")).where(
         F.col("status").isNotNull()
     )
+
+
+def vote_breakdown(ledger: DataFrame, roll: DataFrame) -> DataFrame:
+    """Votes per candidate by state, gender and decade of birth, and by every selection of these traits.
+
+    ``by_state``, ``by_gender`` and ``by_decade`` say which traits a row is
+    split by; the others are null.  ``share`` is the candidate's part of the
+    votes with the same traits.
+    """
+    traits = {"by_state": "address_state", "by_gender": "gender", "by_decade": "birth_decade"}
+    decade = F.floor(F.year("date_of_birth") / 10).cast("int") * 10
+    voters = roll.select("voter_id", "address_state", "gender", decade.alias("birth_decade"))
+    chosen = [subset for size in range(len(traits) + 1) for subset in combinations(traits.values(), size)]
+    votes = ledger.select("voter_id", "candidate_id").join(voters, "voter_id").groupingSets(
+        [[*subset, "candidate_id"] for subset in chosen], *traits.values(), "candidate_id"
+    ).agg(*[(F.grouping(trait) == 0).alias(name) for name, trait in traits.items()], F.count("*").alias("votes"))
+    same_traits = Window.partitionBy(*traits, *traits.values())
+    return votes.select(*traits, *traits.values(), "candidate_id", "votes",
+                        (F.col("votes") / F.sum("votes").over(same_traits)).alias("share"))
+
+
+def double_votes(ledger: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Ledger votes of people who voted under two or more voter ids.
+
+    ``registrations`` are the roll entries that look like one person's
+    (:func:`ballotbox.operators.registry.duplicate_registration_groups`).
+    ``person_id`` is the lowest voter id that the person voted under.
+    """
+    person = ["name", "date_of_birth", "address_postcode"]
+    cast = ledger.select("voter_id", "candidate_id", "voting_time").join(registrations.select("voter_id", *person), "voter_id")
+    people = cast.groupBy(*person).agg(F.min("voter_id").alias("person_id"), F.count("*").alias("votes")).where("votes > 1")
+    return cast.join(people, person).select("voter_id", "person_id", "candidate_id", "voting_time", "votes")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotbox.operators import ballots, results, roll as roll_ops
+from ballotbox.operators import ballots, registry, results, roll as roll_ops
 from ballotbox.plans import inputs
 from ballotbox.sources.tables import read_table
 
@@ -65,3 +65,14 @@ def votes_from_removed_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted votes of voters that roll maintenance removed."""
     return roll_ops.votes_from_removed_voters(inputs.ledger(spark, data_dir), inputs.roll(spark, data_dir),
                                               read_table(spark, data_dir, "roll_changes"))
+
+
+def vote_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of voters chose whom: admitted votes by state, gender and decade of birth, with all subtotals."""
+    return results.vote_breakdown(inputs.ledger(spark, data_dir), inputs.roll(spark, data_dir))
+
+
+def double_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted votes of people who voted more than once, under different voter ids."""
+    registrations = registry.duplicate_registration_groups(inputs.roll(spark, data_dir))
+    return results.double_votes(inputs.ledger(spark, data_dir), registrations)

@@ -18,28 +18,12 @@ def decode_voter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return voter_feed.decode_voter_feed(read_table(spark, data_dir, "voter_feed"))
 
 
-def encode_voter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roll encoded as keyed voter-topic messages (nothing published)."""
-    return voter_feed.encode_voter_messages(inputs.roll(spark, data_dir))
-
-
-def compacted_voter_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed voter table the topic compacts to, computed in one batch."""
-    upserts = voter_feed.voter_upserts(read_table(spark, data_dir, "voter_feed"))
-    return voter_feed.compacted_voters(voter_feed.latest_per_key(upserts))
-
-
 def roll_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll entries never announced and announced voters missing from the roll."""
     decoded = voter_feed.decode_voter_feed(read_table(spark, data_dir, "voter_feed"))
     return voter_feed.roll_feed_reconcile(inputs.roll(spark, data_dir), decoded)
 
 
-def applied_roll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roll after every clerk change (nothing written)."""
-    return roll_ops.apply_roll_changes(inputs.roll(spark, data_dir), read_table(spark, data_dir, "roll_changes"))
-
-
 def roll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of every roll entry."""
     return roll_ops.roll_history(inputs.roll(spark, data_dir), read_table(spark, data_dir, "roll_changes"))
