@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ballotbox.operators import registry
 from ballotbox.plans import ballots, jobs, registry as registry_plans, runs, voters, votes
