@@ -89,6 +89,25 @@ def test_near_copies_are_found_among_lines_with_a_common_start(spark):
     assert {r.doc_id: r.first_doc_id for r in found} == {100 + i: i for i in range(40)}
 
 
+def test_lines_with_another_date_are_near_copies(spark):
+    lines = ["Copyright 2023 Example Press. All rights reserved in every country of the world.",
+             "Copyright 2024 Example Press. All rights reserved in every country of the world.",
+             "Nothing else on this page is like the two lines about the rights of the press."]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(1, 0)]
+
+
+def test_filters_keep_columns_of_any_name(spark, docs):
+    names = ["size", "copy", "copies", "chance", "bound", "of", "row", "gone", "lines", "rejected_row"]
+    named = docs.drop("size").select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1, 13)], "doc_id long, quality int, toxic int")
+    for kept in (language_model.keep_trusted_language(named, labels), line_dedup.drop_repeated_lines(named),
+                 shingle_join.first_of_each_group(named), mixing.mixed_documents(named)):
+        assert kept.columns == named.columns
+        rows = [row for row in kept.collect() if row.doc_id is not None]
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
 def test_lines_of_line_separators_are_told_apart(spark):
     made = spark.createDataFrame([(1, "\u0085"), (2, "\u2028"), (3, "\u2028")], "doc_id long, text string")
     assert [(r.doc_id, r.first_doc_id) for r in line_dedup.repeated_lines(made).collect()] == [(3, 2)]
