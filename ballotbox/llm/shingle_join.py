@@ -38,7 +38,8 @@ from ballotbox.llm.tables import read_documents, stored
 from ballotbox.llm.words import hash_windows, hash_words, in_slices, split_words
 
 # Part of all shingles, by hash, in which rarity is counted; a few more are taken of short texts.
-COUNTED_PART = 0.2
+# It must be well above the part that a similar document may lack, or common shingles pass for rare ones.
+COUNTED_PART = 0.5
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -84,9 +85,9 @@ def find_regions(sets: DataFrame) -> DataFrame:
     """(node, region) for the nodes that may have a similar node; all similar nodes of a node are in its region."""
     nodes = sets.where("part is not null")
     counted = nodes.select("node", F.explode("part").alias("shingle"))
-    shared = counted.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
-    shared = counted.join(shared.where("low < high").select("shingle", "n"), "shingle")
-    by_node = shared.distinct().groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # A node that several tasks describe counts more than once; the order is then still the same for all documents.
+    shared = counted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    by_node = counted.join(shared, "shingle").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
     limits = nodes.groupBy("node").agg(F.first("misses").alias("misses"), F.first(F.size("part")).alias("counted"))
     # Shingles of its own come first in the order of rarity; what is left of the rarest ones must meet a similar document.
     rarest = F.col("misses") + 1 - (F.col("counted") - F.size("shared"))
