@@ -131,8 +131,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: each document of ``docs`` as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_sources(docs, seed=seed)
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # Whole rows travel in one column, so those of ``docs`` may have any name.
+    rows = docs.select("doc_id", "text", "source", F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))
+    taken = mix_sources(rows, seed=seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
