@@ -97,6 +97,22 @@ def test_lines_with_another_date_are_near_copies(spark):
     assert [(r.doc_id, r.first_doc_id) for r in found] == [(1, 0)]
 
 
+def test_sketches_tell_near_copies_from_lines_with_a_common_part():
+    near, part = _text(41, 60), _text(42, 25)
+    lines = [near, near.replace(near.split()[30], "other", 1), f"{part} {_text(43, 35)}", f"{part} {_text(44, 35)}"]
+    one, copy, a, b = (int(sketch) & 2**64 - 1 for sketch in line_dedup.sign_lines(lines)[1])
+    differ = lambda x, y: sum((x ^ y) >> 2 * order & 3 != 0 for order in range(28))
+    assert differ(one, copy) <= line_dedup.most_differences(0.8) < differ(a, b)
+
+
+def test_large_buckets_give_the_same_lines(spark, monkeypatch):
+    words = _text(45, 40).split()
+    rows = [(i, " ".join(words[:i] + [f"new{i}"] + words[i + 1:])) for i in range(12)] + [(50, _text(46, 40))]
+    monkeypatch.setattr(line_dedup, "SMALL_BUCKET", 2)
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in found} == {i: 0 for i in range(1, 12)}
+
+
 def test_filters_keep_columns_of_any_name(spark, docs):
     names = ["size", "copy", "copies", "chance", "bound", "of", "row", "gone", "lines", "rejected_row"]
     named = docs.drop("size").select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
