@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -113,6 +114,13 @@ def test_large_buckets_give_the_same_lines(spark, monkeypatch):
     assert {r.doc_id: r.first_doc_id for r in found} == {i: 0 for i in range(1, 12)}
 
 
+def test_language_model_counts_every_text(spark):
+    texts = spark.createDataFrame([(f"common w{i}",) for i in range(6000)], "text string").repartition(3)
+    model = language_model.PairModel(texts)
+    cells = [language_model.word_cells(pa.scalar(word)) for word in ("common", *(f"w{i}" for i in range(6000)), "unknown")]
+    assert min(model.own[cell[0]] for cell in cells[1025:-1]) > model.own[cells[-1][0]]
+
+
 def test_filters_keep_columns_of_any_name(spark, docs):
     names = ["size", "copy", "copies", "chance", "bound", "of", "row", "gone", "lines", "rejected_row"]
     named = docs.drop("size").select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
