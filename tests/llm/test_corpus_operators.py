@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -121,6 +122,27 @@ def test_language_model_counts_every_text(spark):
     assert min(model.own[cell[0]] for cell in cells[1025:-1]) > model.own[cells[-1][0]]
 
 
+def test_model_and_limits_use_every_trusted_document(spark, monkeypatch):
+    made = spark.createDataFrame([(i, f"common word w{i}", "en") for i in range(40)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 30), 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    counted, marked = [], []
+    train, score = language_model.PairModel.__init__, language_model.score_documents
+    monkeypatch.setattr(language_model.PairModel, "__init__",
+                        lambda self, texts: counted.extend(row.text for row in texts.collect()) or train(self, texts))
+    monkeypatch.setattr(language_model, "score_documents", lambda docs, own: marked.extend(docs.where("trusted").collect()) or score(docs, own))
+    assert language_model.judge_language(made, labels).count() == 40
+    assert sorted(counted) == sorted(row.text for row in marked) == sorted(f"common word w{i}" for i in range(30))
+
+
+def test_a_counted_text_is_judged_by_the_others(spark):
+    model = language_model.PairModel(spark.createDataFrame([("a b",), ("a b",), ("a c",)], "text string"))
+    cells = {word: language_model.word_cells(pa.scalar(word)) for word in ("a c", "c", "unknown")}
+    found = model.log_probability(cells["c"], True) - np.log(model.first[model.classes[cells["c"]]][0])
+    size = model.sizes[model.classes[cells["c"]]][0]
+    assert found == pytest.approx(np.log(0.5 / (size - 1)))
+    assert model.log_probability(cells["a c"], True) < model.log_probability(cells["a c"], False)
+
+
 def test_filters_keep_columns_of_any_name(spark, docs):
     names = ["size", "copy", "copies", "chance", "bound", "of", "row", "gone", "lines", "rejected_row"]
     named = docs.drop("size").select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
