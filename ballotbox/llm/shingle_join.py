@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ballotbox.functions.sizing import broadcast_if_small
 from ballotbox.llm.components import connected_components
 from ballotbox.llm.tables import read_documents, stored
-from ballotbox.llm.words import hash_windows, hash_words, in_slices, split_words
+from ballotbox.llm.words import distinct_sorted, hash_windows, hash_words, in_slices, shared_counts, split_words
 
 # Part of all shingles, by hash, in which rarity is counted; a few more are taken of short texts.
 # It must be well above the part that a similar document may lack, or common shingles pass for rare ones.
@@ -45,7 +45,7 @@ COUNTED_PART = 0.5
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the shingles of ``text``, with A-Z in lower case."""
     hashes = hash_words([word.lower() for word in split_words(text)])
-    return np.unique(hash_windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+    return distinct_sorted(hash_windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -84,9 +84,11 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 def find_regions(sets: DataFrame) -> DataFrame:
     """(node, region) for the nodes that may have a similar node; all similar nodes of a node are in its region."""
     nodes = sets.where("part is not null")
-    counted = nodes.select("node", F.explode("part").alias("shingle"))
+    # Counting and joining use the same shuffle; both need the column node, or Spark would make two.
+    counted = nodes.select("node", F.explode("part").alias("shingle")).repartition("shingle")
     # A node that several tasks describe counts more than once; the order is then still the same for all documents.
-    shared = counted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = counted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = shared.where("low < high").select("shingle", "n")
     by_node = counted.join(shared, "shingle").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
     limits = nodes.groupBy("node").agg(F.first("misses").alias("misses"), F.first(F.size("part")).alias("counted"))
     # Shingles of its own come first in the order of rarity; what is left of the rarest ones must meet a similar document.
@@ -101,16 +103,7 @@ def find_regions(sets: DataFrame) -> DataFrame:
 def link_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that connect all that similarity connects, found from pivots."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owners = shingles[order], owners[order]
-
-    def common(one: int) -> np.ndarray:
-        low, high = np.searchsorted(shingles, sets[one]), np.searchsorted(shingles, sets[one], side="right")
-        runs = high - low
-        places = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
-        return np.bincount(owners[places], minlength=len(sets))
-
+    common = shared_counts(sets)
     limit = 1 - percent / 100 + 1e-9
     links, waiting = [], np.ones(len(sets), bool)
     while waiting.any():

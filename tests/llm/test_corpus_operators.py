@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -115,6 +116,31 @@ def test_large_buckets_give_the_same_lines(spark, monkeypatch):
     assert {r.doc_id: r.first_doc_id for r in found} == {i: 0 for i in range(1, 12)}
 
 
+@pytest.mark.parametrize("few", [0, 8, 1000])
+def test_buckets_link_what_all_pairs_link(monkeypatch, few):
+    draw, texts = random.Random(47), [_text(48 + i, 40) for i in range(3)]
+    for _ in range(120):
+        words = draw.choice(texts).split()
+        words[draw.randrange(40)] = f"new{draw.randrange(50)}"
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    sets = [line_dedup.line_shingles(text) for text in texts]
+    bands = [[i % 4, 10 + i % 5] for i in range(len(texts))]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if set(bands[i]) & set(bands[j])
+             and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    monkeypatch.setattr(line_dedup, "FEW_LINES", few)
+    found = line_dedup.link_lines(pd.DataFrame({"node": range(len(texts)), "line": texts, "bands": bands}), 0.8)
+
+    def groups(links):
+        group = list(range(len(texts)))
+        for a, b in links:
+            group = [group[a] if own == group[b] else own for own in group]
+        return [group.index(own) for own in group]
+
+    assert groups(found.itertuples(index=False)) == groups(pairs) != groups([])
+    assert len(found) < len(pairs)
+
+
 def test_language_model_counts_every_text(spark):
     texts = spark.createDataFrame([(f"common w{i}",) for i in range(6000)], "text string").repartition(3)
     model = language_model.PairModel(texts)
