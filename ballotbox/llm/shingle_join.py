@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotbox.functions.sizing import broadcast_if_small
@@ -81,20 +81,25 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
 
 
-def find_regions(sets: DataFrame) -> DataFrame:
-    """(node, region) for the nodes that may have a similar node; all similar nodes of a node are in its region."""
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(node, shingle) for the rarest shingles of each node, one of which any similar node must have too."""
     nodes = sets.where("part is not null")
-    # Counting and joining use the same shuffle; both need the column node, or Spark would make two.
-    counted = nodes.select("node", F.explode("part").alias("shingle")).repartition("shingle")
     # A node that several tasks describe counts more than once; the order is then still the same for all documents.
-    shared = counted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = shared.where("low < high").select("shingle", "n")
-    by_node = counted.join(shared, "shingle").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
+    # Windows count the shingles and keep their nodes in one shuffle, by far the largest here; a join would need two.
+    holders = Window.partitionBy("shingle")
+    shared = nodes.select("node", F.explode("part").alias("shingle")).select(
+        "node", "shingle", F.count("*").over(holders).alias("n"), F.min("node").over(holders).alias("low"), F.max("node").over(holders).alias("high"))
+    by_node = shared.where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
     limits = nodes.groupBy("node").agg(F.first("misses").alias("misses"), F.first(F.size("part")).alias("counted"))
     # Shingles of its own come first in the order of rarity; what is left of the rarest ones must meet a similar document.
     rarest = F.col("misses") + 1 - (F.col("counted") - F.size("shared"))
     keys = by_node.join(limits, "node").where(rarest > 0).select("node", F.explode(F.slice("shared", 1, rarest)).alias("key"))
-    keys = stored(keys.select("node", "key.shingle"), "shingle-keys")
+    return keys.select("node", "key.shingle")
+
+
+def find_regions(sets: DataFrame) -> DataFrame:
+    """(node, region) for the nodes that may have a similar node; all similar nodes of a node are in its region."""
+    keys = stored(rare_shingles(sets), "shingle-keys")
     centres = keys.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b < high")
     edges = keys.join(centres, "shingle").select(F.col("node").alias("a"), "b")
     return connected_components(edges).withColumnRenamed("component", "region")
@@ -148,7 +153,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     holders = stored(holders.join(regions, "node"), "shingle-regions")
     texts = docs.join(broadcast_if_small(holders.withColumnRenamed("node", "expected")), "doc_id")
     texts = texts.select("region", "expected", whole_set("text").alias("set")).where("set.node = expected")
-    texts = texts.select("region", "set.*").dropDuplicates(["region", "node"])
+    # Dealt by region first, the sets need no second shuffle to be linked.
+    texts = texts.select("region", "set.*").repartition("region").dropDuplicates(["region", "node"])
     groups = connected_components(texts.groupBy("region").applyInPandas(link, "a long, b long"))
 
     members = sets.select("doc_id", "n_shingles", "node").join(broadcast_if_small(groups), "node", "left")

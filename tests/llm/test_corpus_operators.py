@@ -61,6 +61,11 @@ def test_similar_documents_form_components(docs, empty):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id) == [1, 4, 5, 6, 7, 8, 9, 11, 12]
 
 
+def test_shingles_are_shuffled_once(docs, capsys):
+    shingle_join.rare_shingles(shingle_join.describe_sets(docs, 4, 85)).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(shingle") == 1
+
+
 def test_later_copies_of_passages_are_removed(docs, empty):
     rows = {r.doc_id: r for r in suffix_trees.remove_repeats(docs, group_suffixes=500).collect() if r.doc_id}
     assert (rows[1].n_removed, rows[2].n_removed, rows[3].n_removed) == (0, 120, 119)
