@@ -165,6 +165,17 @@ def test_model_and_limits_use_every_trusted_document(spark, monkeypatch):
     assert sorted(counted) == sorted(row.text for row in marked) == sorted(f"common word w{i}" for i in range(30))
 
 
+def test_texts_are_not_read_again_for_the_verdict(spark, tmp_path):
+    rows = [(i, f"common word w{i}", "en") for i in range(40)] + [(40, None, "en"), (41, " ", None), (41, " ", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/texts")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(42)], "doc_id long, quality int, toxic int")
+    judged = language_model.judge_language(spark.read.parquet(f"{tmp_path}/texts"), labels)
+    assert judged.inputFiles() and not any("/texts/" in file for file in judged.inputFiles())
+    found = judged.collect()
+    assert len(found) == 42 and sum(row.kept for row in found) == 40
+    assert sum(row.perplexity is None for row in found) == 2 and all(row.limit for row in found)
+
+
 def test_a_counted_text_is_judged_by_the_others(spark):
     model = language_model.PairModel(spark.createDataFrame([("a b",), ("a b",), ("a c",)], "text string"))
     cells = {word: language_model.word_cells(pa.scalar(word)) for word in ("a c", "c", "unknown")}
