@@ -128,6 +128,19 @@ def link_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def region_sets(texts: DataFrame, size: int) -> DataFrame:
+    """(region, node, shingles) of ``texts`` (region, expected, text) whose set is the ``expected`` node."""
+    @F.pandas_udf("node long, shingles array<long>")
+    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_slices(batches):
+            sets = [shingle_set(text, size) for text in texts]
+            yield pd.DataFrame({"node": [set_key(shingles) for shingles in sets], "shingles": [s.view(np.int64) for s in sets]})
+
+    # A deterministic function would run twice, for the condition and for the result, each time in a Python worker of its own.
+    sets = texts.select("region", "expected", whole_set.asNondeterministic()("text").alias("set"))
+    return sets.where("set.node = expected").select("region", "set.*")
+
+
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -135,12 +148,6 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     ``percent`` per cent of their union; ``component_id`` is the smallest id
     that links lead to, the document's own included.
     """
-    @F.pandas_udf("node long, shingles array<long>")
-    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in in_slices(batches):
-            sets = [shingle_set(text, size) for text in texts]
-            yield pd.DataFrame({"node": [set_key(shingles) for shingles in sets], "shingles": [s.view(np.int64) for s in sets]})
-
     def link(region: pd.DataFrame) -> pd.DataFrame:
         nodes = region["node"].to_numpy()
         links = np.array(link_region([s.view(np.uint64) for s in region["shingles"]], percent), np.int64).reshape(-1, 2)
@@ -152,10 +159,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     holders = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     holders = stored(holders.join(regions, "node"), "shingle-regions")
     texts = docs.join(broadcast_if_small(holders.withColumnRenamed("node", "expected")), "doc_id")
-    texts = texts.select("region", "expected", whole_set("text").alias("set")).where("set.node = expected")
     # Dealt by region first, the sets need no second shuffle to be linked.
-    texts = texts.select("region", "set.*").repartition("region").dropDuplicates(["region", "node"])
-    groups = connected_components(texts.groupBy("region").applyInPandas(link, "a long, b long"))
+    whole = region_sets(texts, size).repartition("region").dropDuplicates(["region", "node"])
+    groups = connected_components(whole.groupBy("region").applyInPandas(link, "a long, b long"))
 
     members = sets.select("doc_id", "n_shingles", "node").join(broadcast_if_small(groups), "node", "left")
     members = members.withColumn("group", F.coalesce("component", "node"))

@@ -61,6 +61,15 @@ def test_similar_documents_form_components(docs, empty):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id) == [1, 4, 5, 6, 7, 8, 9, 11, 12]
 
 
+def test_each_text_is_hashed_once_for_its_region(spark, capsys):
+    key = shingle_join.set_key(shingle_join.shingle_set("a b c d", 3))
+    texts = spark.createDataFrame([(7, key, "a b c d"), (7, key, "a b c")], "region long, expected long, text string")
+    sets = shingle_join.region_sets(texts, 3)
+    sets.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.region, r.node, len(r.shingles)) for r in sets.collect()] == [(7, key, 2)]
+
+
 def test_shingles_are_shuffled_once(docs, capsys):
     shingle_join.rare_shingles(shingle_join.describe_sets(docs, 4, 85)).explain()
     assert capsys.readouterr().out.count("hashpartitioning(shingle") == 1
