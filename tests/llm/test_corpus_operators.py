@@ -122,6 +122,15 @@ def test_sketches_tell_near_copies_from_lines_with_a_common_part():
     assert differ(one, copy) <= line_dedup.most_differences(0.8) < differ(a, b)
 
 
+def test_unlike_lines_of_a_small_bucket_are_left_out(spark):
+    lines = [_text(7, 30), _text(7, 30) + " more", _text(8, 30)]
+    sketches = line_dedup.sign_lines(lines)[1].tolist()
+    crowd = [(3, node, node * 0x123456789ABCDE % 2**55) for node in range(line_dedup.FEW_LINES + 1)]
+    rows = [(1, 0, sketches[0]), (1, 1, sketches[1]), (1, 2, sketches[2]), (2, 0, sketches[0]), (2, 2, sketches[2]), *crowd]
+    left = line_dedup.without_strangers(spark.createDataFrame(rows, "band long, node long, sketch long"), 0.8)
+    assert sorted(map(tuple, left.collect())) == [*rows[:2], *crowd]
+
+
 def test_large_buckets_give_the_same_lines(spark, monkeypatch):
     words = _text(45, 40).split()
     rows = [(i, " ".join(words[:i] + [f"new{i}"] + words[i + 1:])) for i in range(12)] + [(50, _text(46, 40))]
